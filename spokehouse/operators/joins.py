@@ -1,0 +1,65 @@
+"""Joins that stay balanced when a few keys carry a large share of the rows.
+
+A sort-merge join sends every row of one key to one task. In the sales data a
+single product carries about a tenth of all lines, and a third of all rows may
+share one key in the worst case; NULL keys, which never match, would also meet
+in one task. ``skew_left_join`` spreads those rows over several salted
+sub-keys and replicates only the matching rows of the other side.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(df: DataFrame, key: str, share: float = 0.01, sample_fraction: float = 0.02, seed: int = 17) -> DataFrame:
+    """Keys estimated to hold at least ``share`` of the rows, from a fixed-seed sample.
+
+    Only one column of a sample is aggregated. At most ``1 / share`` keys can
+    pass the threshold, so the result is small enough to broadcast whatever the
+    input size. NULL is never reported (NULL keys are handled separately).
+    """
+    sample = df.select(F.col(key).alias("_hk")).sample(fraction=sample_fraction, seed=seed)
+    counts = sample.filter(F.col("_hk").isNotNull()).groupBy("_hk").agg(F.count(F.lit(1)).alias("_n"))
+    total = sample.agg(F.count(F.lit(1)).alias("_total"))
+    return (
+        counts.crossJoin(F.broadcast(total))
+        .filter(F.col("_n") >= F.greatest(F.lit(2.0), F.col("_total") * F.lit(share)))
+        .select("_hk")
+    )
+
+
+def skew_left_join(
+    big: DataFrame,
+    small: DataFrame,
+    big_key: str,
+    small_key: str,
+    salts: int = 16,
+    share: float = 0.01,
+) -> DataFrame:
+    """``big LEFT JOIN small ON big_key = small_key`` with hot and NULL keys salted.
+
+    Rows of ``big`` whose key is hot or NULL get a salt from a hash of the whole
+    row (deterministic, so a recomputed task reproduces it); other rows get
+    salt 0. Rows of ``small`` for hot keys are replicated once per salt. Every
+    ``big`` row still meets exactly the ``small`` rows of its key, so the result
+    equals the plain left join; the salt columns are dropped.
+    """
+    hot = F.broadcast(hot_keys(big, big_key, share).withColumn("_hot", F.lit(True)))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
+    b = (
+        big.join(hot, F.col(big_key) == F.col("_hk"), "left")
+        .withColumn("_salt", F.when(F.col("_hot") | F.col(big_key).isNull(), spread).otherwise(F.lit(0)).cast("int"))
+        .drop("_hk", "_hot")
+    )
+    s = (
+        small.join(hot, F.col(small_key) == F.col("_hk"), "left")
+        .withColumn(
+            "_salt_s",
+            F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+        )
+        .drop("_hk", "_hot")
+    )
+    cond = (b[big_key] == s[small_key]) & (b["_salt"] == s["_salt_s"])
+    return b.join(s, cond, "left").drop("_salt", "_salt_s")
