@@ -30,21 +30,25 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01, sample_fraction: floa
     )
 
 
-def skew_left_join(
+def skew_join(
     big: DataFrame,
     small: DataFrame,
     big_key: str,
     small_key: str,
+    how: str = "left",
     salts: int = 16,
     share: float = 0.01,
 ) -> DataFrame:
-    """``big LEFT JOIN small ON big_key = small_key`` with hot and NULL keys salted.
+    """``big <how> JOIN small ON big_key = small_key`` with hot and NULL keys salted.
+
+    ``how`` is one of the joins that keep the big side whole: ``left``,
+    ``inner``, ``left_semi`` or ``left_anti``.
 
     Rows of ``big`` whose key is hot or NULL get a salt from a hash of the whole
     row (deterministic, so a recomputed task reproduces it); other rows get
     salt 0. Rows of ``small`` for hot keys are replicated once per salt. Every
     ``big`` row still meets exactly the ``small`` rows of its key, so the result
-    equals the plain left join; the salt columns are dropped.
+    equals the plain join; the salt columns are dropped.
     """
     hot = F.broadcast(hot_keys(big, big_key, share).withColumn("_hot", F.lit(True)))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
@@ -62,4 +66,10 @@ def skew_left_join(
         .drop("_hk", "_hot")
     )
     cond = (b[big_key] == s[small_key]) & (b["_salt"] == s["_salt_s"])
-    return b.join(s, cond, "left").drop("_salt", "_salt_s")
+    joined = b.join(s, cond, how)
+    return joined.drop("_salt", "_salt_s") if how in ("left", "inner") else joined.drop("_salt")
+
+
+def skew_left_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, salts: int = 16) -> DataFrame:
+    """Skew-aware ``big LEFT JOIN small``; see :func:`skew_join`."""
+    return skew_join(big, small, big_key, small_key, "left", salts)

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.plans import explore, reports, trends
-from spokehouse.plans.warehouse import DEFAULT_AS_OF, Warehouse, warehouse_for
+from spokehouse.plans import checks, explore, reports, trends
+from spokehouse.plans.warehouse import DEFAULT_AS_OF, FEED_NAMES, Warehouse, warehouse_for
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -229,3 +229,159 @@ def report_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def report_products(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     return reports.report_products(wh.fact_sales, wh.dim_products, DEFAULT_AS_OF)
+
+
+# -- data quality -----------------------------------------------------------
+
+def _bronze_tables(wh: Warehouse) -> dict[str, DataFrame]:
+    return {name: wh.bronze(name) for name in FEED_NAMES}
+
+
+def dq_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return checks.dq_key_violations(wh.bronze("crm_cust_info"), wh.bronze("crm_prd_info"), wh.bronze("crm_sales_details"))
+
+
+def dq_untrimmed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_untrimmed(_bronze_tables(_wh(spark, source_dir)))
+
+
+def dq_domain_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_domain_values(_bronze_tables(_wh(spark, source_dir)))
+
+
+def dq_standardized_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return checks.dq_standardized_domain(wh.bronze("erp_cust_az12"), wh.bronze("erp_loc_a101"))
+
+
+def dq_invalid_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_invalid_cost(_wh(spark, source_dir).bronze("crm_prd_info"))
+
+
+def dq_missing_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_missing_dates(_wh(spark, source_dir).bronze("crm_prd_info"))
+
+
+def dq_inverted_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_inverted_interval(_wh(spark, source_dir).bronze("crm_prd_info"))
+
+
+def dq_end_date_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_end_date_comparison(_wh(spark, source_dir).bronze("crm_prd_info"))
+
+
+def dq_unknown_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return checks.dq_unknown_category(wh.bronze("crm_prd_info"), wh.bronze("erp_px_cat_g1v2"))
+
+
+def dq_unsold_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return checks.dq_unsold_products(wh.bronze("crm_prd_info"), wh.bronze("crm_sales_details"))
+
+
+def dq_orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return checks.dq_orphan_sales(wh.bronze("crm_sales_details"), wh.silver("crm_prd_info"), wh.silver("crm_cust_info"))
+
+
+def dq_orphan_erp_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return checks.dq_orphan_erp_ids(wh.bronze("erp_cust_az12"), wh.bronze("erp_loc_a101"), wh.silver("crm_cust_info"))
+
+
+def dq_unused_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return checks.dq_unused_categories(wh.bronze("erp_px_cat_g1v2"), wh.silver("crm_prd_info"))
+
+
+def dq_invalid_int_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_invalid_int_dates(_wh(spark, source_dir).bronze("crm_sales_details"))
+
+
+def dq_out_of_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return checks.dq_out_of_range(wh.bronze("crm_sales_details"), wh.bronze("erp_cust_az12"), DEFAULT_AS_OF)
+
+
+def dq_date_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_date_sequence(_wh(spark, source_dir).bronze("crm_sales_details"))
+
+
+def dq_non_positive(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_non_positive(_wh(spark, source_dir).bronze("crm_sales_details"))
+
+
+def dq_sales_identity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_sales_identity(_wh(spark, source_dir).bronze("crm_sales_details"))
+
+
+def dq_repair_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_repair_audit(_wh(spark, source_dir).bronze("crm_sales_details"))
+
+
+def dq_gender_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return checks.dq_gender_sources(wh.silver("crm_cust_info"), wh.silver("erp_cust_az12"))
+
+
+def dq_current_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_current_products(_wh(spark, source_dir).silver("crm_prd_info"))
+
+
+def dq_null_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_null_fact_keys(_wh(spark, source_dir).fact_sales)
+
+
+def dq_missing_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return checks.dq_missing_dimension(wh.fact_sales, wh.dim_customers, wh.dim_products)
+
+
+def dq_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return checks.dq_duplicate_keys(wh.dim_customers, wh.dim_products, wh.fact_sales)
+
+
+def gold_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.gold_sample(_wh(spark, source_dir).fact_sales)
+
+
+SILVER_CHECKS = [
+    "dq_key_violations",
+    "dq_untrimmed",
+    "dq_domain_values",
+    "dq_standardized_domain",
+    "dq_invalid_cost",
+    "dq_missing_dates",
+    "dq_inverted_interval",
+    "dq_unknown_category",
+    "dq_unsold_products",
+    "dq_orphan_sales",
+    "dq_orphan_erp_ids",
+    "dq_unused_categories",
+    "dq_invalid_int_dates",
+    "dq_out_of_range",
+    "dq_date_sequence",
+    "dq_non_positive",
+    "dq_sales_identity",
+    "dq_repair_audit",
+]
+
+GOLD_CHECKS = ["dq_gender_sources", "dq_current_products", "dq_null_fact_keys", "dq_missing_dimension", "dq_duplicate_keys"]
+
+
+def silver_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every bronze and silver check with its row count; each check's rows are kept."""
+    wh = _wh(spark, source_dir)
+    run = {name: (lambda f=globals()[name]: f(spark, source_dir)) for name in SILVER_CHECKS}
+    return checks.run_suite(spark, run, f"{wh.root}/checks/silver")
+
+
+def gold_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The gold consistency and integrity checks with row counts, plus gold table counts."""
+    wh = _wh(spark, source_dir)
+    run = {name: (lambda f=globals()[name]: f(spark, source_dir)) for name in GOLD_CHECKS}
+    tables = {"gold_dim_customers": wh.dim_customers, "gold_dim_products": wh.dim_products, "gold_fact_sales": wh.fact_sales}
+    return checks.run_suite(spark, run, f"{wh.root}/checks/gold", tables)
