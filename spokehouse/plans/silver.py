@@ -106,9 +106,10 @@ def silver_sales(bronze: DataFrame, load_time: dt.datetime | None = None) -> Dat
     return stamp_load_time(clean_sales_values(bronze), load_time)
 
 
-def clean_demographic_values(df: DataFrame, as_of: dt.date) -> DataFrame:
+def clean_demographic_values(df: DataFrame, as_of: dt.date, keep: tuple[str, ...] = ()) -> DataFrame:
     """Strip the NAS prefix, NULL future birth dates and standardise gender."""
     return df.select(
+        *keep,
         prefixed_id("cid", "NAS").alias("cid"),
         null_future_dates("bdate", as_of).alias("bdate"),
         standardize_code("gen", codes.ERP_GENDER).alias("gen"),

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.plans import checks, explore, reports, trends
+from spokehouse.plans import checks, deliveries, explore, reports, trends
 from spokehouse.plans.warehouse import DEFAULT_AS_OF, FEED_NAMES, Warehouse, warehouse_for
+from spokehouse.session import scratch_path
+from spokehouse.sources.deliveries import parse_lines
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -385,3 +387,68 @@ def gold_quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     run = {name: (lambda f=globals()[name]: f(spark, source_dir)) for name in GOLD_CHECKS}
     tables = {"gold_dim_customers": wh.dim_customers, "gold_dim_products": wh.dim_products, "gold_fact_sales": wh.fact_sales}
     return checks.run_suite(spark, run, f"{wh.root}/checks/gold", tables)
+
+
+# -- deliveries -------------------------------------------------------------
+
+def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).source("extract_lines")
+
+
+def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return deliveries.bronze_load(spark, _lines(spark, source_dir), scratch_path(spark, "bronze_load"))
+
+
+def ingest_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    return deliveries.ingest_quarantine(spark, _lines(spark, source_dir), scratch_path(spark, "ingest_quarantine"))
+
+
+def delivery_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return deliveries.delivery_lateness(_lines(spark, source_dir))
+
+
+def late_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return deliveries.late_sales_lines(parse_lines(_lines(spark, source_dir)))
+
+
+def customer_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return deliveries.customer_upsert(
+        spark, _lines(spark, source_dir), wh.silver("crm_cust_info"), scratch_path(spark, "customer_upsert")
+    )
+
+
+def demographics_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    merged = deliveries.demographics_upsert(
+        spark, _lines(spark, source_dir), wh.silver("erp_cust_az12"), scratch_path(spark, "demographics_upsert"), DEFAULT_AS_OF
+    )
+    return merged.select("cid", "bdate", "gen")
+
+
+def category_list_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return deliveries.category_list_merge(_lines(spark, source_dir), wh.bronze("erp_px_cat_g1v2"))
+
+
+def product_version_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return deliveries.product_version_merge(
+        spark, _lines(spark, source_dir), wh.bronze("crm_prd_info"), scratch_path(spark, "product_version_merge")
+    )
+
+
+def incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return deliveries.incremental_fact_refresh(
+        spark,
+        _lines(spark, source_dir),
+        wh.fact_sales,
+        wh.dim_products,
+        wh.dim_customers,
+        scratch_path(spark, "incremental_fact_refresh"),
+    )
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return deliveries.customer_history(_wh(spark, source_dir).bronze("crm_cust_info"))
