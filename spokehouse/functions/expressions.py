@@ -34,8 +34,10 @@ def ratio(num: ColumnLike, den: ColumnLike, scale: int = 4, precision: int = 20)
     two = F.lit(2).cast("decimal(38,0)")
     q = F.call_function("div", two * scaled + F.abs(d), two * F.abs(d))
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
+    # Size the integer so that (37 - scale) + scale + 1 digits fit Spark's 38-digit limit;
+    # a wider operand would make Spark drop fractional digits of the product.
     unit = F.lit(Decimal(1).scaleb(-scale)) if scale > 0 else F.lit(1).cast("decimal(1,0)")
-    return (signed.cast("decimal(38,0)") * unit).cast(f"decimal({precision},{scale})")
+    return (signed.cast(f"decimal({37 - scale},0)") * unit).cast(f"decimal({precision},{scale})")
 
 
 def percent(part: ColumnLike, total: ColumnLike, scale: int = 4, precision: int = 20) -> Column:

@@ -13,13 +13,18 @@ import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokehouse import schemas
 from spokehouse.operators.io import audited_load, full_refresh, publish_views
-from spokehouse.plans import gold, silver
+from spokehouse.plans import gold, reports, silver
 from spokehouse.session import scratch_path
 
+GOLD_TABLES = ["gold_dim_customers", "gold_dim_products", "gold_fact_sales"]
+REPORT_TABLES = ["gold_report_customers", "gold_report_products"]
+
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
+FEED_NAMES = list(schemas.FEEDS)
 
 
 class Warehouse:
@@ -48,8 +53,13 @@ class Warehouse:
         return self.spark.read.parquet(f"{self.source_dir}/{name}.parquet")
 
     def bronze(self, feed: str) -> DataFrame:
-        """The bronze table of a feed: the typed extract, nothing cleaned."""
-        return self.source(feed)
+        """The bronze table of a feed: the typed extract, nothing cleaned.
+
+        After a full refresh has landed the bronze layer, this is the landed
+        copy; before that, the source table is read as given.
+        """
+        landed = self._tables.get(f"bronze_{feed}")
+        return landed if landed is not None else self.source(feed)
 
     # -- materialisation ---------------------------------------------------
     def path(self, table: str) -> str:
@@ -123,15 +133,64 @@ class Warehouse:
         self._materialize(table, build)
         return self._counts[table]
 
+    @property
+    def report_customers(self) -> DataFrame:
+        return self._materialize(
+            "gold_report_customers",
+            lambda: reports.report_customers(self.fact_sales, self.dim_customers, self.as_of),
+        )
+
+    @property
+    def report_products(self) -> DataFrame:
+        return self._materialize(
+            "gold_report_products",
+            lambda: reports.report_products(self.fact_sales, self.dim_products, self.as_of),
+        )
+
     def publish(self) -> None:
-        """Expose gold tables by name for SQL users."""
-        publish_views(
-            {
-                "gold_dim_customers": self.dim_customers,
-                "gold_dim_products": self.dim_products,
-                "gold_fact_sales": self.fact_sales,
+        """Expose the gold tables and reports by name for SQL users."""
+        publish_views({name: self._tables[name] for name in GOLD_TABLES + REPORT_TABLES if name in self._tables})
+
+    def refresh(self) -> DataFrame:
+        """Daily full refresh of every layer, in order, with an audit row per step.
+
+        Bronze is landed from the source tables, then silver, gold and the
+        reports are rebuilt; each table is overwritten, never appended, so a
+        rerun gives the same counts. The audit (with a ``TOTAL`` row) is kept
+        as the ``_audit`` table; the result lists rows written per table.
+        """
+        with self._lock:
+            self._tables.clear()
+            self._counts.clear()
+            steps: list[tuple[str, Callable[[], int]]] = []
+            for feed in FEED_NAMES:
+                steps.append((f"bronze_{feed}", self._refresh_step(f"bronze_{feed}", lambda f=feed: self.source(f))))
+            for table, build in self._silver_builders().items():
+                steps.append((table, self._refresh_step(table, build)))
+            gold_builders = {
+                "gold_dim_customers": lambda: self.dim_customers,
+                "gold_dim_products": lambda: self.dim_products,
+                "gold_fact_sales": lambda: self.fact_sales,
+                "gold_report_customers": lambda: self.report_customers,
+                "gold_report_products": lambda: self.report_products,
             }
-        )
+            for table, get in gold_builders.items():
+                steps.append((table, self._counted(table, get)))
+            audit = audited_load(self.spark, steps)
+            full_refresh(audit, self.path("_audit"))
+            self.publish()
+        audit = self.spark.read.parquet(self.path("_audit")).filter(F.col("table_name") != "TOTAL")
+        layer = F.when(F.col("table_name").startswith("bronze_"), "bronze").when(
+            F.col("table_name").startswith("silver_"), "silver"
+        ).otherwise("gold")
+        return audit.select(layer.alias("layer"), "table_name", F.col("rows_written").alias("row_count"))
+
+    def _counted(self, table: str, get: Callable[[], DataFrame]) -> Callable[[], int]:
+        def run() -> int:
+            get()
+            return self._counts[table]
+
+        return run
 
 
 _CACHE: dict[tuple[str, str, dt.date], Warehouse] = {}
@@ -148,5 +207,3 @@ def warehouse_for(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT
             _CACHE[key] = wh
         return wh
 
-
-FEED_NAMES = list(schemas.FEEDS)

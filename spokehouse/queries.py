@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.plans import checks, deliveries, explore, reports, trends
+from spokehouse.operators.sketches import heavy_hitters
+from spokehouse.plans import checks, deliveries, explore, models, reports, trends
 from spokehouse.plans.warehouse import DEFAULT_AS_OF, FEED_NAMES, Warehouse, warehouse_for
 from spokehouse.session import scratch_path
 from spokehouse.sources.deliveries import parse_lines
@@ -452,3 +453,32 @@ def incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return deliveries.customer_history(_wh(spark, source_dir).bronze("crm_cust_info"))
+
+
+# -- layer loads ------------------------------------------------------------
+
+def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A full refresh into a fresh warehouse folder; rows written per table."""
+    return Warehouse(spark, source_dir, as_of=DEFAULT_AS_OF).refresh()
+
+
+def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The silver layer load of a fresh warehouse folder, timed per table with a TOTAL row."""
+    return Warehouse(spark, source_dir, as_of=DEFAULT_AS_OF).load_silver()
+
+
+# -- sketches and models ----------------------------------------------------
+
+def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that dominate order lines, from a one-pass mergeable summary of the bronze lines."""
+    return heavy_hitters(_wh(spark, source_dir).bronze("crm_sales_details"), "sls_prd_key")
+
+
+def rfm_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return models.rfm_clusters(wh.fact_sales, wh.dim_customers, DEFAULT_AS_OF)
+
+
+def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return models.monthly_revenue_forecast(wh.fact_sales, wh.dim_products)

@@ -72,29 +72,34 @@ def _feed_valid(feed: Feed) -> Column:
     return ok
 
 
-def parse_lines(lines: DataFrame, feeds: dict[str, Feed] = FEEDS) -> DataFrame:
-    """Classify every data line (line_no > 1) of every counted file.
-
-    Returns feed, file_name, received_at, line_no, line (carriage return
-    dropped), fields (the split line) and status: ``loaded`` or the first
-    reason that applies among ``empty``, ``field_count`` and ``type``.
-    """
-    counted = first_receipts(lines).filter(F.col("line_no") > 1)
-    text = counted.withColumn("line", strip_cr(F.col("line")))
-    split = text.withColumn("fields", F.split(F.col("line"), ",", -1))
+def line_status(feeds: dict[str, Feed] = FEEDS) -> Column:
+    """Status of a split data line (columns ``feed``, ``line``, ``fields``): ``loaded`` or
+    the first reason that applies among ``empty``, ``field_count`` and ``type``."""
     expected = None
     valid = None
     for name, feed in feeds.items():
         is_feed = F.col("feed") == name
         expected = F.when(is_feed, len(feed.columns)) if expected is None else expected.when(is_feed, len(feed.columns))
         valid = F.when(is_feed, _feed_valid(feed)) if valid is None else valid.when(is_feed, _feed_valid(feed))
-    status = (
+    return (
         F.when(F.col("line") == "", EMPTY)
         .when(F.size("fields") != expected, FIELD_COUNT)
         .when(~F.coalesce(valid, F.lit(False)), TYPE)
         .otherwise(LOADED)
     )
-    return split.withColumn("status", status).select(
+
+
+def parse_lines(lines: DataFrame, feeds: dict[str, Feed] = FEEDS) -> DataFrame:
+    """Classify every data line (line_no > 1) of every counted file.
+
+    Returns feed, file_name, received_at, line_no, line (carriage return
+    dropped), fields (the split line) and status: ``loaded`` or the first
+    reason that applies among ``empty``, ``field_count`` and ``type``.
+    """
+    counted = first_receipts(lines).filter(F.col("line_no") > 1)
+    text = counted.withColumn("line", strip_cr(F.col("line")))
+    split = text.withColumn("fields", F.split(F.col("line"), ",", -1))
+    return split.withColumn("status", line_status(feeds)).select(
         "feed", "file_name", "received_at", "line_no", "line", "fields", "status"
     )
 
