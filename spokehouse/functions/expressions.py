@@ -67,9 +67,17 @@ def calendar_month_offset(start: ColumnLike, end: ColumnLike) -> Column:
 
 
 def int_to_date(c: ColumnLike) -> Column:
-    """A ``yyyyMMdd`` integer as a date; NULL for 0, any other length, or no such day."""
-    text = _col(c).cast("string")
-    return F.when(F.length(text) == 8, F.try_to_date(text, "yyyyMMdd"))
+    """A ``yyyyMMdd`` integer as a date; NULL for 0, any other length, or no such day.
+
+    Works on the integer's digits with arithmetic instead of parsing text with a
+    pattern: eight digits means 10000000 to 99999999, and the day must exist in
+    its month (leap years included), so invalid values never reach ``make_date``.
+    """
+    v = _col(c).cast("int")
+    year, month, day = F.floor(v / 10000).cast("int"), (F.floor(v / 100) % 100).cast("int"), (v % 100).cast("int")
+    month_ok = v.between(10000000, 99999999) & month.between(1, 12) & (day >= 1)
+    first = F.make_date(year, F.when(month_ok, month).otherwise(F.lit(1)), F.lit(1))
+    return F.when(month_ok & (day <= F.dayofmonth(F.last_day(first))), F.make_date(year, month, day))
 
 
 def space_trim(c: ColumnLike) -> Column:

@@ -82,24 +82,42 @@ AUDIT_SCHEMA = T.StructType(
 )
 
 
-def audited_load(spark: SparkSession, steps: Sequence[tuple[str, Callable[[], int]]]) -> DataFrame:
-    """Run each load step in order and return one audit row per step plus ``TOTAL``.
+def audited_load(
+    spark: SparkSession,
+    steps: Sequence[tuple[str, Callable[[], int]]] | None = None,
+    groups: Sequence[Sequence[tuple[str, Callable[[], int]]]] | None = None,
+) -> DataFrame:
+    """Run load steps and return one audit row per step, in start order, plus ``TOTAL``.
 
     A step is a table name and a callable that writes the table and returns
-    the rows written. ``TOTAL`` spans the first start to the last end (wall
-    time, not the sum of the steps) and sums the rows written.
+    the rows written. ``steps`` run one after another; ``groups`` run in order,
+    and the steps inside a group, which must not depend on each other, run
+    concurrently as separate Spark jobs. ``TOTAL`` spans the first start to the
+    last end (wall time, not the sum of the steps) and sums the rows written.
     """
+    from concurrent.futures import ThreadPoolExecutor
     from decimal import Decimal
 
+    plan = [list(g) for g in groups] if groups is not None else [[s] for s in (steps or [])]
     rows: list[AuditRow] = []
-    for name, step in steps:
+
+    def timed(name: str, step: Callable[[], int]) -> AuditRow:
         start = dt.datetime.now()
         t0 = time.perf_counter()
         written = step()
         elapsed = time.perf_counter() - t0
-        rows.append(AuditRow(name, start, start + dt.timedelta(seconds=elapsed), int(written)))
+        return AuditRow(name, start, start + dt.timedelta(seconds=elapsed), int(written))
+
+    for group in plan:
+        if len(group) == 1:
+            rows.append(timed(*group[0]))
+            continue
+        with ThreadPoolExecutor(max_workers=len(group)) as pool:
+            rows.extend(pool.map(lambda s: timed(*s), group))
+    rows.sort(key=lambda r: r.started_at)
     if rows:
-        rows.append(AuditRow("TOTAL", rows[0].started_at, rows[-1].ended_at, sum(r.rows_written for r in rows)))
+        end = max(r.ended_at for r in rows)
+        rows.append(AuditRow("TOTAL", rows[0].started_at, end, sum(r.rows_written for r in rows)))
 
     def seconds(r: AuditRow) -> Decimal:
         return Decimal((r.ended_at - r.started_at).total_seconds()).quantize(Decimal("0.001"))

@@ -304,6 +304,7 @@ def run_suite(
     checks: Mapping[str, Callable[[], DataFrame]],
     root: str,
     tables: Mapping[str, DataFrame] | None = None,
+    parallel: int = 6,
 ) -> DataFrame:
     """Run each check, keep its rows as a table under ``root``, and report row counts.
 
@@ -311,13 +312,19 @@ def run_suite(
     Spark job over the kept rows rather than numbers assembled on the driver.
     ``tables`` adds one ``count_<name>`` row per given table.
     """
-    counts = []
-    for name, check in checks.items():
-        path = f"{root}/{name}"
-        full_refresh(check(), path)
-        counts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("check_name"), "row_count")
-        )
+    from concurrent.futures import ThreadPoolExecutor
+
+    def keep(item: tuple[str, Callable[[], DataFrame]]) -> int:
+        name, check = item
+        return full_refresh(check(), f"{root}/{name}")
+
+    # The checks are independent jobs; running a few at a time keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(checks)))) as pool:
+        list(pool.map(keep, checks.items()))
+    counts = [
+        spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("check_name"), "row_count")
+        for name in checks
+    ]
     for name, df in (tables or {}).items():
         counts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(f"count_{name}").alias("check_name"), "row_count"))
     return _union_all(counts)

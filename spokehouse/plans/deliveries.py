@@ -64,7 +64,7 @@ class DeliveryLoad:
             for name, feed in schemas.FEEDS.items()
         ]
         steps.append(("quarantine", lambda: full_refresh(rejected_lines(parsed), self.quarantine_path())))
-        return audited_load(self.spark, steps)
+        return audited_load(self.spark, groups=[steps])
 
     def counts(self) -> DataFrame:
         """Per feed: counted files, data lines, loaded and rejected lines."""

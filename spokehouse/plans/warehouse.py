@@ -46,6 +46,7 @@ class Warehouse:
         self._tables: dict[str, DataFrame] = {}
         self._counts: dict[str, int] = {}
         self._lock = threading.RLock()
+        self._table_locks: dict[str, threading.Lock] = {}
 
     # -- bronze ------------------------------------------------------------
     def source(self, name: str) -> DataFrame:
@@ -65,8 +66,13 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _materialize(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def _table_lock(self, table: str) -> threading.Lock:
         with self._lock:
+            return self._table_locks.setdefault(table, threading.Lock())
+
+    def _materialize(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Write a table once and read it back; concurrent callers of one table wait for the first."""
+        with self._table_lock(table):
             if table not in self._tables:
                 self._counts[table] = full_refresh(build(), self.path(table))
                 self._tables[table] = self.spark.read.parquet(self.path(table))
@@ -115,17 +121,15 @@ class Warehouse:
 
     # -- layer loads -------------------------------------------------------
     def load_silver(self) -> DataFrame:
-        """(Re)write the six silver tables in order and return the load audit."""
-        steps = []
-        for table, build in self._silver_builders().items():
-            steps.append((table, self._refresh_step(table, build)))
-        return audited_load(self.spark, steps)
+        """(Re)write the six silver tables, which are independent, and return the load audit."""
+        steps = [(table, self._refresh_step(table, build)) for table, build in self._silver_builders().items()]
+        return audited_load(self.spark, groups=[steps])
 
     def _refresh_step(self, table: str, build: Callable[[], DataFrame]) -> Callable[[], int]:
         def run() -> int:
-            with self._lock:
+            with self._table_lock(table):
                 self._tables.pop(table, None)
-                return self._materialize_count(table, build)
+            return self._materialize_count(table, build)
 
         return run
 
@@ -162,28 +166,27 @@ class Warehouse:
         with self._lock:
             self._tables.clear()
             self._counts.clear()
-            steps: list[tuple[str, Callable[[], int]]] = []
-            for feed in FEED_NAMES:
-                steps.append((f"bronze_{feed}", self._refresh_step(f"bronze_{feed}", lambda f=feed: self.source(f))))
-            for table, build in self._silver_builders().items():
-                steps.append((table, self._refresh_step(table, build)))
-            gold_builders = {
-                "gold_dim_customers": lambda: self.dim_customers,
-                "gold_dim_products": lambda: self.dim_products,
-                "gold_fact_sales": lambda: self.fact_sales,
-                "gold_report_customers": lambda: self.report_customers,
-                "gold_report_products": lambda: self.report_products,
-            }
-            for table, get in gold_builders.items():
-                steps.append((table, self._counted(table, get)))
-            audit = audited_load(self.spark, steps)
-            full_refresh(audit, self.path("_audit"))
-            self.publish()
+        bronze = [(f"bronze_{f}", self._refresh_step(f"bronze_{f}", lambda f=f: self.source(f))) for f in FEED_NAMES]
+        silver_steps = [(t, self._refresh_step(t, b)) for t, b in self._silver_builders().items()]
+        dims = [
+            ("gold_dim_customers", self._counted("gold_dim_customers", lambda: self.dim_customers)),
+            ("gold_dim_products", self._counted("gold_dim_products", lambda: self.dim_products)),
+        ]
+        fact = [("gold_fact_sales", self._counted("gold_fact_sales", lambda: self.fact_sales))]
+        reports_steps = [
+            ("gold_report_customers", self._counted("gold_report_customers", lambda: self.report_customers)),
+            ("gold_report_products", self._counted("gold_report_products", lambda: self.report_products)),
+        ]
+        audit = audited_load(self.spark, groups=[bronze, silver_steps, dims, fact, reports_steps])
+        full_refresh(audit, self.path("_audit"))
+        self.publish()
         audit = self.spark.read.parquet(self.path("_audit")).filter(F.col("table_name") != "TOTAL")
         layer = F.when(F.col("table_name").startswith("bronze_"), "bronze").when(
             F.col("table_name").startswith("silver_"), "silver"
         ).otherwise("gold")
-        return audit.select(layer.alias("layer"), "table_name", F.col("rows_written").alias("row_count"))
+        return audit.orderBy("started_at", "table_name").select(
+            layer.alias("layer"), "table_name", F.col("rows_written").alias("row_count")
+        )
 
     def _counted(self, table: str, get: Callable[[], DataFrame]) -> Callable[[], int]:
         def run() -> int:
