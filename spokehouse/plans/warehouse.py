@@ -151,6 +151,16 @@ class Warehouse:
             lambda: reports.report_products(self.fact_sales, self.dim_products, self.as_of),
         )
 
+    def build(self) -> None:
+        """Write silver and gold now, running independent tables concurrently."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            list(pool.map(self.silver, FEED_NAMES))
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            list(pool.map(lambda get: get(), [lambda: self.dim_customers, lambda: self.dim_products]))
+        self.fact_sales
+
     def publish(self) -> None:
         """Expose the gold tables and reports by name for SQL users."""
         publish_views({name: self._tables[name] for name in GOLD_TABLES + REPORT_TABLES if name in self._tables})
