@@ -38,6 +38,7 @@ def skew_join(
     how: str = "left",
     salts: int = 16,
     share: float = 0.01,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """``big <how> JOIN small ON big_key = small_key`` with hot and NULL keys salted.
 
@@ -49,8 +50,13 @@ def skew_join(
     salt 0. Rows of ``small`` for hot keys are replicated once per salt. Every
     ``big`` row still meets exactly the ``small`` rows of its key, so the result
     equals the plain join; the salt columns are dropped.
+
+    ``hot`` (a one-column ``_hk`` frame from :func:`hot_keys`) can be passed in
+    when the key distribution is better sampled from an earlier, cheaper input
+    than ``big`` itself, for example before another join added columns.
     """
-    hot = F.broadcast(hot_keys(big, big_key, share).withColumn("_hot", F.lit(True)))
+    found = hot if hot is not None else hot_keys(big, big_key, share)
+    hot = F.broadcast(found.withColumn("_hot", F.lit(True)))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
     b = (
         big.join(hot, F.col(big_key) == F.col("_hk"), "left")
@@ -70,6 +76,8 @@ def skew_join(
     return joined.drop("_salt", "_salt_s") if how in ("left", "inner") else joined.drop("_salt")
 
 
-def skew_left_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, salts: int = 16) -> DataFrame:
+def skew_left_join(
+    big: DataFrame, small: DataFrame, big_key: str, small_key: str, salts: int = 16, hot: DataFrame | None = None
+) -> DataFrame:
     """Skew-aware ``big LEFT JOIN small``; see :func:`skew_join`."""
-    return skew_join(big, small, big_key, small_key, "left", salts)
+    return skew_join(big, small, big_key, small_key, "left", salts, hot=hot)

@@ -18,7 +18,7 @@ from spokehouse import schemas
 from spokehouse.functions.expressions import int_to_date
 from spokehouse.operators.cleanse import keep_latest, valid_ids
 from spokehouse.operators.io import audited_load, full_refresh, stamp_load_time
-from spokehouse.operators.joins import skew_left_join
+from spokehouse.operators.joins import hot_keys, skew_left_join
 from spokehouse.operators.snapshots import SnapshotTable
 from spokehouse.plans import silver
 from spokehouse.sources.deliveries import (
@@ -291,7 +291,8 @@ def incremental_fact_refresh(
     sales = silver.clean_sales_values(typed_rows(parsed, schemas.SALES))
     prod = products.select(F.col("product_number").alias("_p_number"), "product_key")
     cust = customers.select(F.col("customer_id").alias("_c_id"), "customer_key")
-    keyed = skew_left_join(skew_left_join(sales, prod, "sls_prd_key", "_p_number"), cust, "sls_cust_id", "_c_id")
+    with_product = skew_left_join(sales, prod, "sls_prd_key", "_p_number")
+    keyed = skew_left_join(with_product, cust, "sls_cust_id", "_c_id", hot=hot_keys(sales, "sls_cust_id"))
     batch = (table.version() or 0) + 1
     appended = keyed.select(
         F.col("sls_ord_num").alias("order_number"),

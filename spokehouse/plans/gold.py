@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import skew_left_join
+from spokehouse.operators.joins import hot_keys, skew_left_join
 from spokehouse.operators.keys import current_rows, prefer_source, surrogate_key
 
 DIM_CUSTOMER_COLUMNS = [
@@ -128,8 +128,11 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     lines = sales.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity", "sls_price"
     )
+    # Both key samples come from the cleaned lines, so the customer sample does not
+    # re-run the product join.
+    hot_customers = hot_keys(lines, "sls_cust_id")
     with_product = skew_left_join(lines, prod, "sls_prd_key", "_p_number")
-    with_customer = skew_left_join(with_product, cust, "sls_cust_id", "_c_id")
+    with_customer = skew_left_join(with_product, cust, "sls_cust_id", "_c_id", hot=hot_customers)
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
