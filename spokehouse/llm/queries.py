@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from spokehouse.llm import exact_duplicates, mixing, quality_rules, sharding
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spokehouse.llm import exact_duplicates, languages, mixing, near_duplicates, packing, quality_model, quality_rules, sharding, token_counts, toxicity
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
 
@@ -13,6 +16,20 @@ def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/documents.parquet")
 
 
+def _labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{source_dir}/labels.parquet")
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, by the checksum of its id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+
+
 def mix_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often each document is taken so that sources meet their word targets."""
     return mixing.mixed_documents(_documents(spark, source_dir))
@@ -32,3 +49,37 @@ def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def judge_quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """What the quality rules count in each document, and their joint verdict."""
     return quality_rules.judged_documents(_documents(spark, source_dir))
+
+
+def near_duplicates_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The near-duplicate class of each document: ``doc_id, class_id, class_size, text_copies, kept``."""
+    return near_duplicates.near_duplicate_classes(_documents(spark, source_dir)).drop("k1", "k2")
+
+
+def grade_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``doc_id, expected_grade, p_good, p_best, kept``: the graded quality of each document."""
+    graded = quality_model.graded(_documents(spark, source_dir), quality_model.grades(_labels(spark, source_dir)))
+    return graded.select("row.doc_id", "expected_grade", F.get("tails", F.lit(0)).alias("p_good"), F.get("tails", F.lit(1)).alias("p_best"), quality_model.selected().alias("kept"))
+
+
+def count_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``doc_id, n_tokens`` under the 32,000-piece vocabulary."""
+    return token_counts.counted_documents(_documents(spark, source_dir), tokenizer_file("piece_bpe_32k.model"))
+
+
+def identify_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``doc_id, held_out, lang_pred, score, is_far``; one fold of four is held out from learning."""
+    held_out = _fold(4) == 2
+    return languages.identified(_documents(spark, source_dir), ~held_out).select("doc_id", (~F.col("learned_from")).alias("held_out"), "lang_pred", "score", "is_far")
+
+
+def pack_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The place of each document's pieces in sequences of 4096 tokens."""
+    return packing.packed_documents(_documents(spark, source_dir), tokenizer_file("word_bpe_49k.json"))
+
+
+def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``doc_id, held_out, score, predicted``; one fold of three is held out from learning."""
+    held_out = _fold(3) == 1
+    scored = toxicity.scored(_documents(spark, source_dir), _labels(spark, source_dir), ~held_out, _fold(5) < 4)
+    return scored.select("doc_id", (~F.col("learned_from")).alias("held_out"), "score", "predicted")
