@@ -20,6 +20,7 @@ as often as they occur. An empty table gives an empty result.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from bisect import bisect_right
@@ -42,16 +43,22 @@ GROUPS = 256
 #: Parts into which the pieces of one length are dealt to be numbered.
 CELLS = 256
 #: Words whose ids a Python worker remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000
 
 PIECE = "doc_id {}, piece int, start long, length long, ids_crc32 long"
 _encoders: dict = {}
 
 
 class WordEncoder:
-    """Token ids of texts, word by word, for tokenizers that drop white space and never join words across it."""
+    """Token ids of texts, word by word, for tokenizers that drop white space and never join words across it.
+
+    Most words are letters and then punctuation, which the tokenizer takes apart and puts in
+    lower case. Such stems are encoded once, many at a time, and told apart by the tokens
+    that end a word. Other words are encoded one by one.
+    """
 
     word = re.compile(f"[^{BLANKS}]+")
+    plain = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
     def __init__(self, definition: str):
         import os
@@ -60,16 +67,40 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {"": b""}
+
+    def _learn_stems(self, new: list[str]) -> None:
+        for at in range(0, len(new), 20_000):
+            some = new[at : at + 20_000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            raw, start = ids.tobytes(), 0
+            for stem, end in zip(some, (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist(), strict=True):
+                self.stems[stem] = raw[start:end]
+                start = end
+
+    def _learn(self, new: set[str]) -> None:
+        found = {w: m.groups() for w in new if (m := self.plain.fullmatch(w))} if self.ends.any() else {}
+        split = {w: (letters.lower(), rest) for w, (letters, rest) in found.items()}
+        self._learn_stems(list({part for pair in split.values() for part in pair}.difference(self.stems)))
+        for word, (letters, rest) in split.items():
+            self.known[word] = self.stems[letters] + self.stems[rest]
+        others = list(new.difference(split))
+        for word, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
         split = [self.word.findall(t or "") for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
+        if len(self.stems) > CACHED_WORDS:
+            self.stems = {"": b""}
+        self._learn(set().union(*split).difference(self.known))
         for found in split:
             yield b"".join(map(self.known.__getitem__, found))
 
