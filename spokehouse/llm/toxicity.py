@@ -37,7 +37,11 @@ EVIDENCE = 3.0
 #: Labelled documents to which the logistic curve is fitted.
 CURVE_SAMPLE = 20_000
 THRESHOLD = 0.7
-_INSIDE = ta.separators(ta.BLANK_BYTES, ta.PUNCTUATION_BYTES)
+#: Differences per word up to about this enter the curve as they are, larger ones by their logarithm:
+#: one toxic word in a few hundred says nearly as much as one in ten.
+LINEAR_UP_TO = 0.005
+#: Words are runs of letters and digits; all other ASCII characters separate them.
+_INSIDE = ta.separators(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
 def _cells(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +132,7 @@ def scored(docs: DataFrame, labels: DataFrame, may_learn: Column, count_share: C
         def per_word(part: pa.Array) -> np.ndarray:
             cell, bounds = _cells(part)
             sums = np.concatenate([[0.0], np.cumsum(model.value[cell], dtype=np.float64)])
-            return (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)
+            return np.arcsinh((sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(np.diff(bounds), 1) / LINEAR_UP_TO)
 
         return pa.array(by_rows(column, per_word), pa.float64())
 
