@@ -21,16 +21,11 @@ def keep_latest(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """Keep, per key, every row at the key's latest ``order_col`` value (ties all survive).
 
     NULL values rank last, so a key whose values are all NULL keeps all its rows.
-    The latest value is found with a partially aggregated ``groupBy`` and joined
-    back, rather than a window, so one key holding a large share of the rows is
-    split by the join's skew handling instead of landing in a single task.
+    Spark drops rows behind a task's own latest one before the shuffle, so a key with
+    a large share of all rows shrinks early.
     """
-    latest = df.groupBy(key).agg(F.max(order_col).alias("_latest"))
-    return (
-        df.join(latest, key)
-        .filter(F.col("_latest").isNull() | (F.col(order_col) == F.col("_latest")))
-        .drop("_latest")
-    )
+    latest_first = Window.partitionBy(key).orderBy(F.col(order_col).desc_nulls_last())
+    return df.withColumn("_rank", F.rank().over(latest_first)).filter("_rank = 1").drop("_rank")
 
 
 def trim_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,69 +1,20 @@
-"""One-pass frequency sketches.
-
-``heavy_hitters`` finds the values that make up a large share of a column in
-one scan. Each partition keeps a Misra-Gries summary of at most ``k``
-counters (updated batch by batch with vectorised counts), and emits those
-counters plus its row count. Summaries are mergeable: adding the counters of
-all partitions gives, for every value, an estimate that is never above the
-true count and at most ``N / (k + 1)`` below it. The shuffle therefore carries
-at most ``k`` rows per partition, however many distinct values there are.
-"""
+"""One-pass frequency sketches."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The summary functions run in Python workers; ship them by value so the
-# workers need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (k+1)-th largest counter and drop non-positive ones."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _partition_summary(column: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            values = pdf[column]
-            total += len(values)
-            batch_counts = values.dropna().value_counts()
-            counts = _reduce(counts.add(batch_counts, fill_value=0).astype("int64"), k)
-        items = pd.DataFrame({"item": counts.index.astype(str), "est": counts.values.astype("int64"), "is_total": False})
-        total_row = pd.DataFrame({"item": [None], "est": [total], "is_total": [True]})
-        yield pd.concat([items, total_row], ignore_index=True)
-
-    return summarize
-
 
-def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, k: int = 2000, limit: int = 100) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, tracked: int = 10_000, limit: int = 100) -> DataFrame:
     """Values holding at least about ``share`` of all rows, with estimated counts, best first.
 
-    Every value with at least ``share`` of the rows is reported; values with
-    less than half of ``share`` never are (the cut-off is 3/4 of ``share`` on
-    the estimate, and estimates err by at most 1/(k+1) of the rows). NULL
+    One aggregate counts all rows and keeps a mergeable summary of ``tracked`` values, so
+    each task sends one small row. The cut-off is 3/4 of ``share`` on the estimate. NULL
     values are not reported but count towards the total.
     """
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _partition_summary(column, k), "item string, est long, is_total boolean"
-    )
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("est").alias("est"))
-    total = merged.filter("is_total").agg(F.sum("est").alias("_n"))
-    items = merged.filter(~F.col("is_total")).crossJoin(F.broadcast(total))
-    hits = items.filter(F.col("est") >= F.col("_n") * F.lit(share * 0.75))
-    return hits.select(F.col("item").alias("product"), F.col("est").cast("long").alias("est_lines")).orderBy(
-        F.col("est_lines").desc(), "product"
-    ).limit(limit)
+    value = F.col(column).cast("string")
+    top = F.expr(f"approx_top_k(_value, {limit}, {tracked}) filter (where _value is not null)")
+    summary = df.select(value.alias("_value")).agg(F.count("*").alias("_n"), top.alias("_top"))
+    hits = summary.select("_n", F.inline("_top")).filter(F.col("count") >= F.col("_n") * F.lit(share * 0.75))
+    return hits.select(F.col("item").alias("product"), F.col("count").cast("long").alias("est_lines")).orderBy(F.col("est_lines").desc(), "product")

@@ -26,7 +26,9 @@ class SnapshotTable:
     def _read_or_none(self, path: str, fmt: str) -> DataFrame | None:
         try:
             return self.spark.read.format(fmt).load(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # unreadable state is not the same as none
+                raise
             return None
 
     def version(self) -> int | None:

@@ -268,8 +268,11 @@ def dq_missing_dimension(fact: DataFrame, customers: DataFrame, products: DataFr
     cols = ["order_number", "order_date", "sales_amount"]
 
     def missing(dim: DataFrame, key: str, label: str) -> DataFrame:
-        keys = dim.select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
-        return fact.join(keys, fact[key] == keys["_k"], "left_anti").select(F.lit(label).alias("dimension"), *cols)
+        # NULL keys need no join, and plain inputs let Spark split a product with many lines
+        keys = dim.select(F.col(key).alias("_k"))
+        unmatched = fact.filter(F.col(key).isNotNull()).join(keys, F.col(key) == F.col("_k"), "left_anti")
+        lost = fact.filter(F.col(key).isNull()).unionByName(unmatched)
+        return lost.select(F.lit(label).alias("dimension"), *cols)
 
     return missing(customers, "customer_key", "customer").unionByName(missing(products, "product_key", "product"))
 
