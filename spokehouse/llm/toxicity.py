@@ -9,9 +9,9 @@ shared distribution alone, in both models. So a rare word that neither class kno
 says nothing. A text's score compares its two log-likelihoods per word and turns the
 difference into a probability by a logistic curve.
 
-All documents are counted. Words are hashed to a fixed number of cells, which bounds the
-model that is broadcast. One part of the labelled documents is counted by class, and the
-curve is fitted to a bounded sample of the other part, whose words the models don't know.
+The shared counts cover all documents. Words are hashed to a fixed number of cells, which
+bounds the model that is broadcast. The classes are learned from a bounded sample of the
+labels, so that texts need no shuffle: one part is counted by class, and the curve is fitted to a bounded sample of the other part, whose words the models don't know.
 
 Texts without words (NULL, empty) get the score of an even comparison. Without labelled
 documents of both classes nothing can be told and every score is 0.
@@ -34,8 +34,8 @@ CELLS, DISCOUNT = 1 << 20, 0.75
 #: A word's classes differ by more than chance if the log-likelihood ratio statistic of its documents
 #: exceeds what the luckiest of all words would reach by at least this.
 EVIDENCE = 3.0
-#: Labelled documents to which the logistic curve is fitted.
-CURVE_SAMPLE = 20_000
+#: Labels that are used, which bounds their broadcast, and labelled documents to which the logistic curve is fitted.
+LABEL_SAMPLE, CURVE_SAMPLE = 100_000, 20_000
 THRESHOLD = 0.7
 #: Differences per word up to about this enter the curve as they are, larger ones by their logarithm:
 #: one toxic word in a few hundred says nearly as much as one in ten.
@@ -117,10 +117,12 @@ def scored(docs: DataFrame, labels: DataFrame, may_learn: Column, count_share: C
     used; those where ``count_share`` holds too are counted, the others fit the curve.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy(F.col("doc_id").alias("known_id")).agg(F.max("toxic").cast("int").alias("toxic"))
+    rate = min(1.0, LABEL_SAMPLE / max(1, known.count()))
+    known = kept(known.where(sampled(F.col("known_id"), F.lit(rate))), "toxic_labels")
     rows = docs.select(
         named(id_col).alias("doc_id"), F.lower(named(text_col)).alias("text"), F.coalesce(may_learn, F.lit(True)).alias("learned_from"), F.coalesce(count_share, F.lit(True)).alias("counted")
     )
-    labelled = rows.join(known, rows.doc_id == known.known_id, "left")
+    labelled = rows.join(F.broadcast(known), rows.doc_id == known.known_id, "left")
     kind = F.when(F.col("learned_from") & F.col("counted") & F.col("toxic").isNotNull(), F.col("toxic")).otherwise(-1)
     weights = word_weights(labelled.withColumn("kind", kind))
     if weights is None:
@@ -137,7 +139,7 @@ def scored(docs: DataFrame, labels: DataFrame, may_learn: Column, count_share: C
         return pa.array(by_rows(column, per_word), pa.float64())
 
     compared = kept(rows.select("doc_id", "learned_from", "counted", difference("text").alias("difference")), "differences")
-    fit = compared.where("learned_from and not counted").join(known, compared.doc_id == known.known_id)
+    fit = compared.where("learned_from and not counted").join(F.broadcast(known), compared.doc_id == known.known_id)
     size = fit.count()
     sample = fit.where(sampled(F.col("doc_id"), F.lit(min(1.0, CURVE_SAMPLE / max(1, size))))).select("difference", "toxic").toArrow()
     slope, intercept = logistic_curve(sample.column("difference").to_numpy(), sample.column("toxic").to_numpy())
