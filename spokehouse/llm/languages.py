@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm import text_arrays as ta
-from spokehouse.llm.tables import kept, named
+from spokehouse.llm.tables import named
 from spokehouse.llm.vectors import batches_of, by_rows, gram_counts, sampled, unit
 
 SIZE, CENTROIDS, LLOYD_STEPS = 4096, 4, 12
