@@ -40,10 +40,13 @@ def append_rows(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     return int(obs.get["rows"])
 
 
-def publish_views(frames: Mapping[str, DataFrame]) -> None:
-    """Expose each DataFrame to SQL users under its table name."""
-    for name, df in frames.items():
-        df.createOrReplaceTempView(name)
+def publish_views(spark: SparkSession, paths: Mapping[str, str]) -> None:
+    """Give each stored table a catalog name that every session sharing the catalog can query.
+
+    Publishing a name again points it at the new table in one step.
+    """
+    for name, path in paths.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
 
 
 def row_counts(frames: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:

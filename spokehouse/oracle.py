@@ -16,7 +16,8 @@ LAYERS = "warehouse_layers"
 # open among a customer's repeated dimension rows; tests compare them without
 # that key, so they are not offered as whole-row references.
 OPEN_KEY_QUERIES = frozenset(
-    {"top_customers", "least_active_customers", "revenue_by_customer", "report_customers", "dq_null_fact_keys"}
+    {"top_customers", "least_active_customers", "revenue_by_customer", "report_customers", "dq_null_fact_keys",
+     "customer_dimension_history"}
 )
 
 

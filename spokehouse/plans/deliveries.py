@@ -23,6 +23,7 @@ from spokehouse.operators.snapshots import SnapshotTable
 from spokehouse.plans import silver
 from spokehouse.sources.deliveries import (
     business_day,
+    file_counts,
     load_counts,
     parse_lines,
     rejected_lines,
@@ -154,6 +155,42 @@ def late_sales_lines(parsed: DataFrame, lag_days: int = 7) -> DataFrame:
     )
 
 
+def delivery_reconciliation(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per delivered sales file, the loaded lines against what they give in the sales fact.
+
+    A line gives one fact row for each pair of dimension rows that match it, and one if none
+    does. The dimensions are counted per key first, so no line is multiplied to find that out.
+    """
+    sales_lines = lines.filter(F.col("feed") == schemas.SALES.name)
+    parsed = parse_lines(sales_lines)
+    rows = typed_rows(parsed, schemas.SALES, keep=("file_name",))
+    cleaned = silver.clean_sales_values(rows, keep=("file_name",)).select(
+        "file_name", "sls_prd_key", "sls_cust_id", "sls_sales"
+    )
+    per_product = products.groupBy(F.col("product_number").alias("_number")).agg(F.count(F.lit(1)).alias("_products"))
+    per_customer = customers.groupBy(F.col("customer_id").alias("_id")).agg(F.count(F.lit(1)).alias("_customers"))
+    hot_customers = hot_keys(cleaned, "sls_cust_id")
+    keyed = skew_left_join(cleaned, per_product, "sls_prd_key", "_number")
+    keyed = skew_left_join(keyed, per_customer, "sls_cust_id", "_id", hot=hot_customers)
+    fact_rows = F.coalesce("_products", F.lit(1)) * F.coalesce("_customers", F.lit(1))
+    reached = keyed.groupBy("file_name").agg(
+        F.count(F.when(F.col("_products").isNull(), 1)).alias("unknown_product"),
+        F.count(F.when(F.col("_customers").isNull(), 1)).alias("unknown_customer"),
+        F.count(F.col("_products") + F.col("_customers")).alias("matched_lines"),
+        F.sum(fact_rows).alias("fact_rows"),
+        F.sum("sls_sales").alias("cleaned_sales"),
+        F.sum(F.col("sls_sales") * fact_rows).alias("fact_sales"),
+    )
+    counted = ["unknown_product", "unknown_customer", "matched_lines", "fact_rows"]
+    return (
+        file_counts(sales_lines, parsed)
+        .drop("feed")
+        .join(reached, "file_name", "left")
+        .na.fill(0, counted)
+        .orderBy("file_name")
+    )
+
+
 # -- merges into cleaned tables ---------------------------------------------
 
 def _pending(parsed: DataFrame, table: SnapshotTable) -> DataFrame:
@@ -345,6 +382,7 @@ __all__ = [
     "customer_upsert",
     "delivered_sales",
     "delivery_lateness",
+    "delivery_reconciliation",
     "demographics_upsert",
     "incremental_fact_refresh",
     "ingest_quarantine",

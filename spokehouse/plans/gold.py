@@ -48,13 +48,17 @@ FACT_COLUMNS = [
 ]
 
 
-def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+def customer_rows(
+    customers: DataFrame, demographics: DataFrame, locations: DataFrame, dates: dict[str, str] | None = None
+) -> DataFrame:
     """Silver customers enriched with ERP birth date, gender and country, before keying.
 
     Both ERP tables join on the customer number, so the second join reuses the
     first one's partitioning. Every match pair gives a row, so repeated ERP
-    rows multiply a customer, as in the source systems.
+    rows multiply a customer, as in the source systems. ``dates`` maps the columns that
+    date a customer row to their dimension names.
     """
+    dates = dates or {"cst_create_date": "create_date"}
     d = demographics.select(F.col("cid").alias("_d_cid"), "bdate", "gen")
     loc = locations.select(F.col("cid").alias("_l_cid"), "cntry")
     joined = (
@@ -70,7 +74,7 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("cst_marital_status").alias("marital_status"),
         prefer_source("cst_gndr", "gen").alias("gender"),
         F.col("bdate").alias("birth_date"),
-        F.col("cst_create_date").alias("create_date"),
+        *[F.col(source).alias(name) for source, name in dates.items()],
     )
 
 
@@ -81,6 +85,18 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     return keyed.select(*DIM_CUSTOMER_COLUMNS)
 
 
+def customer_dimension_history(history: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customer dimension with a keyed row for every validity interval of a customer.
+
+    A sale belongs to the row of its customer whose interval holds the order date. The ERP
+    attributes have no history and apply to all versions.
+    """
+    validity = {name: name for name in ("valid_from", "valid_to", "is_current")}
+    rows = customer_rows(history, demographics, locations, validity)
+    keyed = surrogate_key(rows, [F.col("customer_id").asc(), F.col("valid_from").asc()], "customer_key")
+    return keyed.select(*DIM_CUSTOMER_COLUMNS[:-1], *validity)
+
+
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current silver product versions with their category attributes, before keying.
 

@@ -85,10 +85,11 @@ def silver_products(bronze: DataFrame, load_time: dt.datetime | None = None) ->
     return stamp_load_time(out, load_time)
 
 
-def clean_sales_values(df: DataFrame) -> DataFrame:
+def clean_sales_values(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse the integer dates and repair price, sales and quantity of order lines."""
     price = repaired_price("sls_sales", "sls_quantity", "sls_price")
     return df.select(
+        *keep,
         "sls_ord_num",
         "sls_prd_key",
         F.col("sls_cust_id").cast("long").alias("sls_cust_id"),

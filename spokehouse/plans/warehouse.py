@@ -11,13 +11,15 @@ from __future__ import annotations
 import datetime as dt
 import threading
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse import schemas
-from spokehouse.operators.io import audited_load, full_refresh, publish_views
+from spokehouse.operators.io import audited_load, full_refresh, publish_views, row_counts
 from spokehouse.plans import gold, reports, silver
+from spokehouse.plans.deliveries import customer_history
 from spokehouse.session import scratch_path
 
 GOLD_TABLES = ["gold_dim_customers", "gold_dim_products", "gold_fact_sales"]
@@ -119,6 +121,15 @@ class Warehouse:
             lambda: gold.fact_sales(self.silver("crm_sales_details"), self.dim_products, self.dim_customers),
         )
 
+    @property
+    def dim_customers_history(self) -> DataFrame:
+        return self._materialize(
+            "gold_dim_customers_history",
+            lambda: gold.customer_dimension_history(
+                customer_history(self.bronze("crm_cust_info")), self.silver("erp_cust_az12"), self.silver("erp_loc_a101")
+            ),
+        )
+
     # -- layer loads -------------------------------------------------------
     def load_silver(self) -> DataFrame:
         """(Re)write the six silver tables, which are independent, and return the load audit."""
@@ -163,7 +174,8 @@ class Warehouse:
 
     def publish(self) -> None:
         """Expose the gold tables and reports by name for SQL users."""
-        publish_views({name: self._tables[name] for name in GOLD_TABLES + REPORT_TABLES if name in self._tables})
+        built = [name for name in GOLD_TABLES + REPORT_TABLES if name in self._tables]
+        publish_views(self.spark, {name: self.path(name) for name in built})
 
     def refresh(self) -> DataFrame:
         """Daily full refresh of every layer, in order, with an audit row per step.
@@ -220,3 +232,44 @@ def warehouse_for(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT
             _CACHE[key] = wh
         return wh
 
+
+def rerun_stability(spark: SparkSession, source_dir: str, root: str, as_of: dt.date) -> DataFrame:
+    """Refresh the warehouse under ``root`` twice; rows each stored table holds after each run."""
+    runs = []
+    for run in ("first_run_rows", "second_run_rows"):
+        written = Warehouse(spark, source_dir, root, as_of).refresh().select("layer", "table_name")
+        names = [f"{layer}_{feed}" for layer in ("bronze", "silver") for feed in FEED_NAMES] + GOLD_TABLES + REPORT_TABLES
+        stored = row_counts({name: spark.read.parquet(f"{root}/{name}") for name in names})
+        counts_path = f"{root}/_{run}"
+        full_refresh(written.join(stored.withColumnRenamed("row_count", run), "table_name"), counts_path)
+        runs.append(spark.read.parquet(counts_path))
+    return runs[0].join(runs[1].drop("layer"), "table_name").select(
+        "layer", "table_name", "first_run_rows", "second_run_rows"
+    )
+
+
+def gold_data_catalog(session: SparkSession) -> DataFrame:
+    """Columns of the published gold tables and reports with their fill and distinct counts.
+
+    Reads the objects by name, so ``session`` can be any that shares the catalog.
+    """
+    parts = []
+    for name in GOLD_TABLES + REPORT_TABLES:
+        table = session.table(name)
+        measures = [F.count(F.lit(1)).alias("row_count")]
+        for i, column in enumerate(table.columns):
+            measures += [F.count(column).alias(f"_filled_{i}"), F.count_distinct(column).alias(f"_distinct_{i}")]
+        columns = [
+            F.struct(
+                F.lit(i + 1).alias("column_position"),
+                F.lit(column).alias("column_name"),
+                F.lit(kind).alias("data_type"),
+                F.col("row_count"),
+                F.col(f"_filled_{i}").alias("filled_count"),
+                F.col(f"_distinct_{i}").alias("distinct_count"),
+            )
+            for i, (column, kind) in enumerate(table.dtypes)
+        ]
+        counted = table.agg(*measures).select(F.lit(name).alias("object_name"), F.inline(F.array(*columns)))
+        parts.append(counted)
+    return reduce(DataFrame.unionByName, parts)

@@ -10,8 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.operators.sketches import heavy_hitters
-from spokehouse.plans import checks, deliveries, explore, models, reports, trends
-from spokehouse.plans.warehouse import DEFAULT_AS_OF, FEED_NAMES, Warehouse, warehouse_for
+from spokehouse.plans import baskets, checks, deliveries, explore, models, reports, trends
+from spokehouse.plans.warehouse import (
+    DEFAULT_AS_OF,
+    FEED_NAMES,
+    Warehouse,
+    gold_data_catalog as catalog_of_gold,
+    rerun_stability,
+    warehouse_for,
+)
 from spokehouse.session import scratch_path
 from spokehouse.sources.deliveries import parse_lines
 
@@ -225,13 +232,44 @@ def order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- reports ----------------------------------------------------------------
 
 def report_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer report, written and published as ``gold_report_customers``."""
     wh = _wh(spark, source_dir)
-    return reports.report_customers(wh.fact_sales, wh.dim_customers, DEFAULT_AS_OF)
+    report = wh.report_customers
+    wh.publish()
+    return report
 
 
 def report_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product report, written and published as ``gold_report_products``."""
     wh = _wh(spark, source_dir)
-    return reports.report_products(wh.fact_sales, wh.dim_products, DEFAULT_AS_OF)
+    report = wh.report_products
+    wh.publish()
+    return report
+
+
+def gold_data_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the gold tables and reports, then describe them as another session finds them."""
+    wh = _wh(spark, source_dir)
+    for _ in (wh.dim_customers, wh.dim_products, wh.fact_sales, wh.report_customers, wh.report_products):
+        pass
+    wh.publish()
+    return catalog_of_gold(spark.newSession())
+
+
+def margin_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return baskets.margin_by_category(
+        wh.silver("crm_sales_details"), wh.silver("crm_prd_info"), wh.silver("erp_px_cat_g1v2")
+    )
+
+
+def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return baskets.bought_together(wh.silver("crm_sales_details"), wh.silver("crm_prd_info"))
+
+
+def customer_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _wh(spark, source_dir).dim_customers_history
 
 
 # -- data quality -----------------------------------------------------------
@@ -408,6 +446,11 @@ def delivery_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     return deliveries.delivery_lateness(_lines(spark, source_dir))
 
 
+def delivery_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return deliveries.delivery_reconciliation(_lines(spark, source_dir), wh.dim_products, wh.dim_customers)
+
+
 def late_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return deliveries.late_sales_lines(parse_lines(_lines(spark, source_dir)))
 
@@ -462,6 +505,11 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return Warehouse(spark, source_dir, as_of=DEFAULT_AS_OF).refresh()
 
 
+def warehouse_rerun_stability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two full refreshes into one folder; the stored rows per table after each."""
+    return rerun_stability(spark, source_dir, scratch_path(spark, "rerun_stability"), DEFAULT_AS_OF)
+
+
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The silver layer load of a fresh warehouse folder, timed per table with a TOTAL row."""
     return Warehouse(spark, source_dir, as_of=DEFAULT_AS_OF).load_silver()

@@ -118,22 +118,28 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     )
 
 
-def load_counts(lines: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Per feed: counted files, data lines, loaded and rejected lines."""
-    files = first_receipts(lines).groupBy("feed").agg(F.count_distinct("file_name").alias("files"))
-    per = parsed.groupBy("feed").agg(
+def file_counts(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per received file name: data lines, loaded and rejected lines; 0 for a header alone."""
+    files = lines.select("feed", "file_name").distinct()
+    per_file = parsed.groupBy("feed", "file_name").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count(F.when(F.col("status") == LOADED, 1)).alias("rows_loaded"),
         F.count(F.when(F.col("status") != LOADED, 1)).alias("rows_rejected"),
     )
-    out = files.join(per, "feed", "left").select(
-        "feed",
-        "files",
-        F.coalesce("data_lines", F.lit(0)).cast("long").alias("data_lines"),
-        F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"),
-        F.coalesce("rows_rejected", F.lit(0)).cast("long").alias("rows_rejected"),
+    return files.join(per_file, ["feed", "file_name"], "left").na.fill(0)
+
+
+def load_counts(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per feed: counted files, data lines, loaded and rejected lines."""
+    return (
+        file_counts(lines, parsed)
+        .groupBy("feed")
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            *[F.sum(c).alias(c) for c in ("data_lines", "rows_loaded", "rows_rejected")],
+        )
+        .orderBy("feed")
     )
-    return out.orderBy("feed")
 
 
 def business_day(file_name: Column) -> Column:
