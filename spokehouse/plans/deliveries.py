@@ -10,6 +10,7 @@ the delivered files they have processed, and skip them on the next run.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from spokehouse.operators.io import audited_load, full_refresh, stamp_load_time
 from spokehouse.operators.joins import hot_keys, skew_left_join
 from spokehouse.operators.snapshots import SnapshotTable
 from spokehouse.plans import silver
+from spokehouse.sources.csv_folder import read_csv_folder
 from spokehouse.sources.deliveries import (
     business_day,
     file_counts,
@@ -86,6 +88,24 @@ def bronze_load(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     return load.counts()
 
 
+def csv_folder_load(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Load a folder of CSV extract files into the typed bronze tables; return counts per file.
+
+    ``null_values`` counts the NULLs over all columns of a file's loaded rows.
+    """
+    load = DeliveryLoad(spark, read_csv_folder(spark, folder), root)
+    full_refresh(load.run(), f"{root}/_audit")
+    nulls = [
+        typed_rows(load.parsed, feed, keep=("file_name",)).select(
+            "file_name", sum(F.col(c).isNull().cast("long") for c in feed.column_names).alias("_nulls")
+        )
+        for feed in schemas.FEEDS.values()
+    ]
+    per_file = reduce(DataFrame.unionByName, nulls).groupBy("file_name").agg(F.sum("_nulls").alias("null_values"))
+    counts = file_counts(load.lines, load.parsed).join(per_file, "file_name", "left").na.fill(0, ["null_values"])
+    return counts.select("file_name", "feed", "data_lines", "rows_loaded", "rows_rejected", "null_values")
+
+
 def ingest_quarantine(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Every rejected data line with its reason, as written to the quarantine table."""
     load = DeliveryLoad(spark, lines, root)
@@ -378,6 +398,7 @@ __all__ = [
     "DeliveryLoad",
     "bronze_load",
     "category_list_merge",
+    "csv_folder_load",
     "customer_history",
     "customer_upsert",
     "delivered_sales",

@@ -7,6 +7,8 @@ per session) and returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.operators.sketches import heavy_hitters
@@ -530,3 +532,8 @@ def rfm_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     return models.monthly_revenue_forecast(wh.fact_sales, wh.dim_products)
+
+
+def repurchase_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scores as of 1 April 2026 for orders in the 90 days that follow."""
+    return models.repurchase_scores(_wh(spark, source_dir).silver("crm_sales_details"), dt.date(2026, 4, 1))
