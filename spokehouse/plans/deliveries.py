@@ -218,14 +218,17 @@ def _pending(parsed: DataFrame, table: SnapshotTable) -> DataFrame:
     return parsed.join(table.processed_files(), "file_name", "left_anti")
 
 
-def _latest_delivered(rows: DataFrame, key: str) -> DataFrame:
-    """Per key, the delivered row with the latest receipt, then the highest line number.
+RECEIPT_ORDER = ("received_at", "line_no")
+
+
+def _latest_delivered(rows: DataFrame, key: str, order_by: tuple[str, ...] = RECEIPT_ORDER) -> DataFrame:
+    """Per key, the row delivered last: by default the latest receipt, then the highest line number.
 
     A ``max_by`` aggregate is merged map-side, so a key delivered many times
     costs one partial row per partition rather than a window over all its rows.
     """
     cols = [c for c in rows.columns if c != key]
-    order = F.struct("received_at", "line_no")
+    order = F.struct(*order_by)
     latest = rows.groupBy(key).agg(F.max_by(F.struct(*cols), order).alias("_row"))
     return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
@@ -275,6 +278,15 @@ def demographics_upsert(
     return table.read()
 
 
+def location_merge(lines: DataFrame, current: DataFrame, merge_time: dt.datetime | None = None) -> DataFrame:
+    """Replace all rows of each delivered customer number with its latest delivered country."""
+    order = (*RECEIPT_ORDER, "file_name")
+    delivered = typed_rows(parse_lines(lines), schemas.LOCATIONS, keep=order)
+    latest = _latest_delivered(silver.clean_location_values(delivered, keep=order), "cid", order).drop(*order)
+    kept = current.join(latest.select("cid"), "cid", "left_anti")
+    return kept.unionByName(stamp_load_time(latest, merge_time))
+
+
 def category_list_merge(lines: DataFrame, given: DataFrame) -> DataFrame:
     """Apply re-sent category lists: update known ids, add new ones, delete none."""
     parsed = parse_lines(lines)
@@ -408,5 +420,6 @@ __all__ = [
     "incremental_fact_refresh",
     "ingest_quarantine",
     "late_sales_lines",
+    "location_merge",
     "product_version_merge",
 ]

@@ -122,9 +122,9 @@ def silver_demographics(bronze: DataFrame, as_of: dt.date, load_time: dt.datetim
     return stamp_load_time(clean_demographic_values(bronze, as_of), load_time)
 
 
-def clean_location_values(df: DataFrame) -> DataFrame:
+def clean_location_values(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Remove hyphens from ids and standardise country names."""
-    return df.select(remove_separator("cid", "-").alias("cid"), normalize_country("cntry").alias("cntry"))
+    return df.select(*keep, remove_separator("cid", "-").alias("cid"), normalize_country("cntry").alias("cntry"))
 
 
 def silver_locations(bronze: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:

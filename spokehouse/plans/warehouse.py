@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from spokehouse import schemas
 from spokehouse.operators.io import audited_load, full_refresh, publish_views, row_counts
-from spokehouse.plans import gold, reports, silver
-from spokehouse.plans.deliveries import customer_history
+from spokehouse.plans import deliveries, gold, reports, silver
 from spokehouse.session import scratch_path
+from spokehouse.sources.deliveries import parse_lines, rejected_lines, typed_rows
 
 GOLD_TABLES = ["gold_dim_customers", "gold_dim_products", "gold_fact_sales"]
 REPORT_TABLES = ["gold_report_customers", "gold_report_products"]
@@ -126,7 +126,7 @@ class Warehouse:
         return self._materialize(
             "gold_dim_customers_history",
             lambda: gold.customer_dimension_history(
-                customer_history(self.bronze("crm_cust_info")), self.silver("erp_cust_az12"), self.silver("erp_loc_a101")
+                deliveries.customer_history(self.bronze("crm_cust_info")), self.silver("erp_cust_az12"), self.silver("erp_loc_a101")
             ),
         )
 
@@ -218,6 +218,73 @@ class Warehouse:
         return run
 
 
+class DeliveredWarehouse(Warehouse):
+    """The warehouse with every delivered file merged into its silver tables.
+
+    Gold is built over the merged tables, so an order that was delivered before its customer
+    still finds it. Each merge reads the lines of its own feed only.
+    """
+
+    def _lines(self, feed: str) -> DataFrame:
+        return self.source("extract_lines").filter(F.col("feed") == feed)
+
+    def _merge_root(self, feed: str) -> str:
+        return scratch_path(self.spark, "merges", feed)
+
+    def _all_sales(self) -> DataFrame:
+        delivered = typed_rows(parse_lines(self._lines("crm_sales_details")), schemas.SALES)
+        given = self.bronze("crm_sales_details").select(*delivered.columns)
+        return silver.silver_sales(given.unionByName(delivered), self.load_time)
+
+    def _silver_builders(self) -> dict[str, Callable[[], DataFrame]]:
+        given = super()._silver_builders()
+        spark, lt = self.spark, self.load_time
+        return {
+            "silver_crm_cust_info": lambda: deliveries.customer_upsert(
+                spark, self._lines("crm_cust_info"), given["silver_crm_cust_info"](), self._merge_root("customers"), lt
+            ),
+            "silver_crm_prd_info": lambda: deliveries.product_version_merge(
+                spark, self._lines("crm_prd_info"), self.bronze("crm_prd_info"), self._merge_root("products"), lt
+            ),
+            "silver_crm_sales_details": self._all_sales,
+            "silver_erp_cust_az12": lambda: deliveries.demographics_upsert(
+                spark,
+                self._lines("erp_cust_az12"),
+                given["silver_erp_cust_az12"](),
+                self._merge_root("demographics"),
+                self.as_of,
+                lt,
+            ),
+            "silver_erp_loc_a101": lambda: deliveries.location_merge(
+                self._lines("erp_loc_a101"), given["silver_erp_loc_a101"](), lt
+            ),
+            "silver_erp_px_cat_g1v2": lambda: silver.silver_categories(
+                deliveries.category_list_merge(self._lines("erp_px_cat_g1v2"), self.bronze("erp_px_cat_g1v2")), lt
+            ),
+        }
+
+    def refresh(self) -> DataFrame:
+        """Keep the rejected lines, then refresh every layer; rows written per table."""
+        full_refresh(rejected_lines(parse_lines(self.source("extract_lines"))), self.path("quarantine"))
+        return super().refresh()
+
+    def sales_summary(self) -> DataFrame:
+        """Sales fact rows by customer country and gender, product category and order year."""
+        customers = self.dim_customers.select("customer_key", "customer_id", "country", "gender")
+        products = self.dim_products.select("product_key", "category")
+        return (
+            self.fact_sales.join(products, "product_key", "left")
+            .join(customers, "customer_key", "left")
+            .groupBy("country", "gender", "category", F.year("order_date").alias("order_year"))
+            .agg(
+                F.count(F.lit(1)).alias("lines"),
+                F.sum("sales_amount").alias("total_sales"),
+                F.sum("quantity").alias("total_quantity"),
+                F.count_distinct("customer_id").alias("buyers"),
+            )
+        )
+
+
 _CACHE: dict[tuple[str, str, dt.date], Warehouse] = {}
 _CACHE_LOCK = threading.Lock()
 

@@ -16,6 +16,7 @@ from spokehouse.plans import baskets, checks, deliveries, explore, models, repor
 from spokehouse.plans.warehouse import (
     DEFAULT_AS_OF,
     FEED_NAMES,
+    DeliveredWarehouse,
     Warehouse,
     gold_data_catalog as catalog_of_gold,
     rerun_stability,
@@ -507,6 +508,13 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return Warehouse(spark, source_dir, as_of=DEFAULT_AS_OF).refresh()
 
 
+def warehouse_after_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring a warehouse up to date with all delivered files; the sales it then holds."""
+    wh = DeliveredWarehouse(spark, source_dir, as_of=DEFAULT_AS_OF)
+    wh.refresh()
+    return wh.sales_summary()
+
+
 def warehouse_rerun_stability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two full refreshes into one folder; the stored rows per table after each."""
     return rerun_stability(spark, source_dir, scratch_path(spark, "rerun_stability"), DEFAULT_AS_OF)
