@@ -6,7 +6,8 @@ new folder, then records which delivered files that version includes, and
 finally writes a small commit marker. Readers only see versions with a
 marker, so a merge that stops part-way leaves the previous version in force;
 rerunning it rewrites the same version folder and the same record, which
-makes a retry idempotent.
+makes a retry idempotent. Companion tables staged for a version come into force
+with it, so several tables change together. Earlier versions are kept.
 """
 
 from __future__ import annotations
@@ -39,11 +40,21 @@ class SnapshotTable:
         row = commits.agg(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
-    def read(self) -> DataFrame:
+    def read(self, companion: str | None = None) -> DataFrame:
+        """The table, or one of its companion tables, as of the latest committed version."""
         v = self.version()
         if v is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/v={v}")
+        return self.spark.read.parquet(f"{self.root}/{companion}/v={v}" if companion else f"{self.root}/v={v}")
+
+    def stage(self, companion: str, df: DataFrame) -> DataFrame:
+        """Write a companion table of the next version and return it as written.
+
+        ``read`` finds it once that version is committed.
+        """
+        path = f"{self.root}/{companion}/v={(self.version() or 0) + 1}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def processed_files(self) -> DataFrame:
         """File names included in any committed version (empty before the first commit)."""

@@ -213,9 +213,10 @@ def delivery_reconciliation(lines: DataFrame, products: DataFrame, customers: Da
 
 # -- merges into cleaned tables ---------------------------------------------
 
-def _pending(parsed: DataFrame, table: SnapshotTable) -> DataFrame:
-    """Parsed lines of files the table has not processed yet."""
-    return parsed.join(table.processed_files(), "file_name", "left_anti")
+def _pending(lines: DataFrame, feed: schemas.Feed, table: SnapshotTable) -> DataFrame:
+    """Parsed lines of the feed's files that the table has not processed yet, written once for all uses."""
+    parsed = parse_lines(lines.filter(F.col("feed") == feed.name), {feed.name: feed})
+    return table.stage("delivered", parsed.join(table.processed_files(), "file_name", "left_anti"))
 
 
 RECEIPT_ORDER = ("received_at", "line_no")
@@ -245,7 +246,7 @@ def customer_upsert(
     table = SnapshotTable(spark, root)
     if table.version() is None:
         table.commit(base)
-    parsed = _pending(parse_lines(lines), table)
+    parsed = _pending(lines, schemas.CUSTOMERS, table)
     delivered = typed_rows(parsed, schemas.CUSTOMERS)
     cleaned = stamp_load_time(silver.clean_customer_values(valid_ids(delivered, "cst_id")), merge_time)
     current = table.read()
@@ -268,7 +269,7 @@ def demographics_upsert(
     table = SnapshotTable(spark, root)
     if table.version() is None:
         table.commit(base)
-    parsed = _pending(parse_lines(lines), table)
+    parsed = _pending(lines, schemas.DEMOGRAPHICS, table)
     delivered = typed_rows(parsed, schemas.DEMOGRAPHICS, keep=("received_at", "line_no"))
     cleaned = silver.clean_demographic_values(delivered, as_of, keep=("received_at", "line_no"))
     latest = stamp_load_time(_latest_delivered(cleaned, "cid").drop("received_at", "line_no"), merge_time)
@@ -306,33 +307,28 @@ def product_version_merge(
     """Add delivered product versions and re-derive the validity intervals of touched keys.
 
     A delivered row replaces the version with the same ``prd_id``. The bronze
-    product table (given plus delivered rows) is kept as its own snapshot so
+    product table (given plus delivered rows) is kept beside the silver one so
     that end dates of a touched key can be rebuilt from all of its versions;
-    untouched keys keep their silver rows as they are.
+    untouched keys keep their silver rows as they are. Both tables come into
+    force with one commit, so a merge that stops part-way can be run again.
     """
-    bronze_table = SnapshotTable(spark, f"{root}/bronze")
-    silver_table = SnapshotTable(spark, f"{root}/silver")
-    if bronze_table.version() is None:
-        bronze_table.commit(bronze_base)
-    if silver_table.version() is None:
-        silver_table.commit(silver.silver_products(bronze_table.read(), merge_time))
-    parsed = _pending(parse_lines(lines), silver_table)
+    table = SnapshotTable(spark, root)
+    if table.version() is None:
+        table.commit(silver.silver_products(table.stage("bronze", bronze_base), merge_time))
+    parsed = _pending(lines, schemas.PRODUCTS, table)
     delivered = typed_rows(parsed, schemas.PRODUCTS, keep=("received_at", "line_no"))
     latest = _latest_delivered(delivered, "prd_id").drop("received_at", "line_no")
-    bronze_now = bronze_table.read()
+    bronze_now = table.read("bronze")
     replaced = bronze_now.join(latest.select("prd_id"), "prd_id", "left_semi").select("prd_key")
     touched_keys = latest.select("prd_key").unionByName(replaced).distinct()
-    merged_bronze = bronze_now.join(latest.select("prd_id"), "prd_id", "left_anti").unionByName(latest)
-    bronze_table.commit(merged_bronze)
-    merged_bronze = bronze_table.read()
+    merged_bronze = table.stage(
+        "bronze", bronze_now.join(latest.select("prd_id"), "prd_id", "left_anti").unionByName(latest)
+    )
     touched_rows = merged_bronze.join(touched_keys, "prd_key", "left_semi")
     affected_ids = touched_rows.select("prd_id").unionByName(latest.select("prd_id")).distinct()
     rebuilt = silver.silver_products(touched_rows, merge_time)
-    silver_now = silver_table.read()
-    silver_table.commit(
-        silver_now.join(affected_ids, "prd_id", "left_anti").unionByName(rebuilt), parsed.select("file_name")
-    )
-    return silver_table.read()
+    table.commit(table.read().join(affected_ids, "prd_id", "left_anti").unionByName(rebuilt), parsed.select("file_name"))
+    return table.read()
 
 
 def incremental_fact_refresh(
@@ -356,7 +352,7 @@ def incremental_fact_refresh(
     if table.version() is None:
         base_fact.write.mode("overwrite").parquet(f"{fact_root}/batch=0")
         table.commit(spark.range(1).select(F.lit(0).alias("batch")))
-    parsed = _pending(parse_lines(lines), table)
+    parsed = _pending(lines, schemas.SALES, table)
     sales = silver.clean_sales_values(typed_rows(parsed, schemas.SALES))
     prod = products.select(F.col("product_number").alias("_p_number"), "product_key")
     cust = customers.select(F.col("customer_id").alias("_c_id"), "customer_key")
