@@ -4,12 +4,17 @@ Tables are built on first use and written once per load as Parquet under a
 folder of the session's shared checkpoint location; every later query reads
 the written table, so the gold layer is computed once and not re-derived per
 query, and a lost executor never forces a rebuild of the whole lineage.
+
+Every load writes its tables to new folders. Readers of the earlier ones go on
+undisturbed, and the published names move to the new tables only after the
+whole refresh has succeeded.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import threading
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -46,6 +51,7 @@ class Warehouse:
         self.as_of = as_of or dt.date.today()
         self.load_time = load_time or dt.datetime.now()
         self._tables: dict[str, DataFrame] = {}
+        self._paths: dict[str, str] = {}
         self._counts: dict[str, int] = {}
         self._lock = threading.RLock()
         self._table_locks: dict[str, threading.Lock] = {}
@@ -66,7 +72,11 @@ class Warehouse:
 
     # -- materialisation ---------------------------------------------------
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """Folder of the table's latest complete load."""
+        return self._paths[table]
+
+    def _new_path(self, table: str) -> str:
+        return f"{self.root}/{table}/{uuid.uuid4().hex[:12]}"
 
     def _table_lock(self, table: str) -> threading.Lock:
         with self._lock:
@@ -76,8 +86,10 @@ class Warehouse:
         """Write a table once and read it back; concurrent callers of one table wait for the first."""
         with self._table_lock(table):
             if table not in self._tables:
-                self._counts[table] = full_refresh(build(), self.path(table))
-                self._tables[table] = self.spark.read.parquet(self.path(table))
+                path = self._new_path(table)
+                self._counts[table] = full_refresh(build(), path)
+                self._paths[table] = path
+                self._tables[table] = self.spark.read.parquet(path)
             return self._tables[table]
 
     def written_rows(self, table: str) -> int:
@@ -181,7 +193,7 @@ class Warehouse:
         """Daily full refresh of every layer, in order, with an audit row per step.
 
         Bronze is landed from the source tables, then silver, gold and the
-        reports are rebuilt; each table is overwritten, never appended, so a
+        reports are rebuilt; each table is replaced, never appended, so a
         rerun gives the same counts. The audit (with a ``TOTAL`` row) is kept
         as the ``_audit`` table; the result lists rows written per table.
         """
@@ -200,9 +212,9 @@ class Warehouse:
             ("gold_report_products", self._counted("gold_report_products", lambda: self.report_products)),
         ]
         audit = audited_load(self.spark, groups=[bronze, silver_steps, dims, fact, reports_steps])
-        full_refresh(audit, self.path("_audit"))
+        self._refresh_step("_audit", lambda: audit)()
         self.publish()
-        audit = self.spark.read.parquet(self.path("_audit")).filter(F.col("table_name") != "TOTAL")
+        audit = self._tables["_audit"].filter(F.col("table_name") != "TOTAL")
         layer = F.when(F.col("table_name").startswith("bronze_"), "bronze").when(
             F.col("table_name").startswith("silver_"), "silver"
         ).otherwise("gold")
@@ -265,7 +277,7 @@ class DeliveredWarehouse(Warehouse):
 
     def refresh(self) -> DataFrame:
         """Keep the rejected lines, then refresh every layer; rows written per table."""
-        full_refresh(rejected_lines(parse_lines(self.source("extract_lines"))), self.path("quarantine"))
+        full_refresh(rejected_lines(parse_lines(self.source("extract_lines"))), self._new_path("quarantine"))
         return super().refresh()
 
     def sales_summary(self) -> DataFrame:
@@ -285,18 +297,29 @@ class DeliveredWarehouse(Warehouse):
         )
 
 
-_CACHE: dict[tuple[str, str, dt.date], Warehouse] = {}
+_CACHE: dict[tuple[str, str, dt.date], tuple[str, Warehouse]] = {}
 _CACHE_LOCK = threading.Lock()
 
 
+def source_state(spark: SparkSession, source_dir: str) -> str:
+    """A fingerprint of the names, sizes and times of the source tables' files; no file is opened."""
+    tables = f"{source_dir.rstrip('/')}/{{{','.join(FEED_NAMES)}}}.parquet"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(tables)
+    state = files.agg(
+        F.count(F.lit(1)).alias("files"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("hash")
+    ).first()
+    return f"{state.files}:{state.hash}"
+
+
 def warehouse_for(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> Warehouse:
-    """The warehouse of a source folder for this Spark application, built once and reused."""
+    """The warehouse of a source folder for this Spark application, built again only when its files change."""
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), as_of)
     with _CACHE_LOCK:
-        wh = _CACHE.get(key)
-        if wh is None:
+        state = source_state(spark, source_dir)
+        known, wh = _CACHE.get(key, (None, None))
+        if wh is None or known != state:
             wh = Warehouse(spark, source_dir, as_of=as_of)
-            _CACHE[key] = wh
+            _CACHE[key] = (state, wh)
         return wh
 
 
@@ -304,9 +327,10 @@ def rerun_stability(spark: SparkSession, source_dir: str, root: str, as_of: dt.d
     """Refresh the warehouse under ``root`` twice; rows each stored table holds after each run."""
     runs = []
     for run in ("first_run_rows", "second_run_rows"):
-        written = Warehouse(spark, source_dir, root, as_of).refresh().select("layer", "table_name")
+        warehouse = Warehouse(spark, source_dir, root, as_of)
+        written = warehouse.refresh().select("layer", "table_name")
         names = [f"{layer}_{feed}" for layer in ("bronze", "silver") for feed in FEED_NAMES] + GOLD_TABLES + REPORT_TABLES
-        stored = row_counts({name: spark.read.parquet(f"{root}/{name}") for name in names})
+        stored = row_counts({name: spark.read.parquet(warehouse.path(name)) for name in names})
         counts_path = f"{root}/_{run}"
         full_refresh(written.join(stored.withColumnRenamed("row_count", run), "table_name"), counts_path)
         runs.append(spark.read.parquet(counts_path))
