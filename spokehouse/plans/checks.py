@@ -242,6 +242,17 @@ def dq_repair_audit(sales: DataFrame) -> DataFrame:
     ).orderBy(*[F.col(c).asc_nulls_first() for c in ("sls_sales", "sls_quantity", "sls_price")])
 
 
+def dq_amount_overflow(sales: DataFrame) -> DataFrame:
+    """Order lines whose repaired sales amount or price is too large for the cleaned table, which holds NULL there."""
+    amounts = {
+        "repaired_sales": repaired_sales("sls_sales", "sls_quantity", "sls_price"),
+        "repaired_price": F.round(repaired_price("sls_sales", "sls_quantity", "sls_price"), 0).cast("long"),
+    }
+    lost = [F.col(c).isNotNull() & F.col(c).try_cast("int").isNull() for c in amounts]
+    columns = ["sls_ord_num", "sls_prd_key", "sls_sales", "sls_quantity", "sls_price"]
+    return sales.select(*columns).withColumns(amounts).filter(lost[0] | lost[1])
+
+
 # -- gold -------------------------------------------------------------------
 
 def dq_gender_sources(silver_customers: DataFrame, silver_demographics: DataFrame) -> DataFrame:

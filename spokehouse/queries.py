@@ -365,6 +365,10 @@ def dq_repair_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.dq_repair_audit(_wh(spark, source_dir).bronze("crm_sales_details"))
 
 
+def dq_amount_overflow(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_amount_overflow(_wh(spark, source_dir).bronze("crm_sales_details"))
+
+
 def dq_gender_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     return checks.dq_gender_sources(wh.silver("crm_cust_info"), wh.silver("erp_cust_az12"))
