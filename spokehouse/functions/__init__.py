@@ -1,33 +1 @@
 """Column-level building blocks: exact decimal ratios, calendar arithmetic, code maps."""
-
-from spokehouse.functions.expressions import (
-    as_scaled_integer,
-    calendar_month_offset,
-    complete_months,
-    complete_years,
-    first_match,
-    full_name,
-    int_to_date,
-    map_code,
-    month_bucket,
-    percent,
-    ratio,
-    space_trim,
-    year_bucket,
-)
-
-__all__ = [
-    "as_scaled_integer",
-    "calendar_month_offset",
-    "complete_months",
-    "complete_years",
-    "first_match",
-    "full_name",
-    "int_to_date",
-    "map_code",
-    "month_bucket",
-    "percent",
-    "ratio",
-    "space_trim",
-    "year_bucket",
-]

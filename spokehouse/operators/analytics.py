@@ -57,14 +57,3 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str | None =
     if rank_col is None:
         return head
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
-
-
-def running_totals(
-    df: DataFrame,
-    order_col: str,
-    partition: Sequence[str] = (),
-    sums: dict[str, str] | None = None,
-) -> DataFrame:
-    """Running sums of grouped values (already one row per period)."""
-    w = Window.partitionBy(*partition).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumns({out: F.sum(src).over(w) for src, out in (sums or {}).items()})

@@ -33,13 +33,6 @@ def full_refresh(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     return int(obs.get["rows"])
 
 
-def append_rows(df: DataFrame, path: str, fmt: str = "parquet") -> int:
-    """Append ``df`` to the table at ``path`` and return the number of rows written."""
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").format(fmt).save(path)
-    return int(obs.get["rows"])
-
-
 def publish_views(spark: SparkSession, paths: Mapping[str, str]) -> None:
     """Give each stored table a catalog name that every session sharing the catalog can query.
 

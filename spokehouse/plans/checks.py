@@ -25,7 +25,7 @@ from spokehouse.operators.cleanse import (
     split_product_key,
     standardize_code,
 )
-from spokehouse.operators.io import full_refresh
+from spokehouse.operators.io import full_refresh, preview
 from spokehouse.operators.keys import prefer_source
 from spokehouse.operators.quality import failing_columns, orphans, repeated_keys, untrimmed_values, value_profile
 
@@ -308,7 +308,7 @@ def dq_duplicate_keys(customers: DataFrame, products: DataFrame, fact: DataFrame
 
 def gold_sample(fact: DataFrame, n: int = 25) -> DataFrame:
     """Any ``n`` fact rows, for a person to look at."""
-    return fact.limit(n)
+    return preview(fact, n=n)
 
 
 # -- suites -----------------------------------------------------------------
