@@ -7,10 +7,18 @@ earliest. Two texts agree in a coordinate with the probability of their weighted
 similarity. Only darts below a rank that leaves some hundred per text are looked at, so
 long texts cost little more than reading them.
 
-Texts that agree in all coordinates of a band share a bucket. Buckets are never expanded
-into pairs: their texts are sorted by further coordinates, which puts the most similar
-ones side by side, and each is compared with its neighbour, in every band anew. The
-comparison is exact, on the full shingle sets. Linked texts form a class.
+Texts that agree in all coordinates of a band share a bucket, and any two similar texts of
+a bucket end in one class. Three steps find the links, each for what the one before left:
+
+* A bucket's texts are sorted by further coordinates, which puts the most similar ones side
+  by side, and each is compared with its neighbour, in every band anew.
+* Where a bucket still holds several classes, its text with the most links is compared with
+  the texts of all other classes. This gathers the copies of one original, which may be
+  similar to it but not to each other.
+* Where several classes are left even so, each text outside the bucket's largest class is
+  compared with all texts of other classes, block by block.
+
+The comparison is exact, on the full shingle sets. Linked texts form a class.
 
 Words are compared without case and punctuation. Texts of fewer than five words have one
 shingle. Equal texts (NULL counts as empty) are always in one class, also without words.
@@ -35,6 +43,8 @@ BANDS, ROWS = 16, 4
 COORDINATES = BANDS * ROWS
 #: Darts thrown at a text at first; doubled for texts with a coordinate that none hit.
 DARTS = 8 * COORDINATES
+#: Texts of a block, and shingles that are compared at a time.
+BLOCK, COLUMNS = 256, 2048
 _FREE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -119,15 +129,18 @@ def _text_keys(text: Column) -> list[Column]:
     return [F.xxhash64(bare).alias("k1"), F.xxhash64(F.lit(1), bare).alias("k2")]
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Distinct pairs ``a < b`` of neighbours in some band's bucket, from ``text_id, bucket, near``."""
+def bucket_neighbours(texts: DataFrame) -> DataFrame:
+    """``bucket, a, b`` for all texts that are neighbours in a bucket, from ``text_id, bucket, near``."""
     entries = texts.select(F.inline(F.arrays_zip("bucket", "near")), F.col("text_id").alias("a"))
     # sorted by range, so that a bucket of any size is shared out over tasks
     ordered = entries.repartitionByRange("bucket", "near", "a").sortWithinPartitions("bucket", "near", "a")
     chained = kept(ordered.mapInArrow(_neighbours, "bucket long, near long, a long, b long"), "neighbours")
-    ends = chained.where("b is null").selectExpr("a", "lead(a) over (partition by bucket order by near, a) b")
-    pairs = chained.select("a", "b").where("b is not null").unionByName(ends.where("b is not null"))
-    return pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    ends = chained.where("b is null").selectExpr("bucket", "a", "lead(a) over (partition by bucket order by near, a) b")
+    return chained.select("bucket", "a", "b").unionByName(ends).where("b is not null and a <> b")
+
+
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def similar_pairs(pairs: DataFrame, elements: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -137,6 +150,62 @@ def similar_pairs(pairs: DataFrame, elements: DataFrame, similarity: float = SIM
     return pairs.join(side("a"), "a").join(side("b"), "b").where(shared >= similarity * (F.size("in_a") + F.size("in_b") - shared)).select("a", "b")
 
 
+def _rooted(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``members`` (``bucket, text_id``) with the ``root`` of their class so far."""
+    return members.join(roots.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
+
+
+def links_to_hubs(members: DataFrame, roots: DataFrame, links: DataFrame, elements: DataFrame) -> DataFrame:
+    """Links between each bucket's most linked text and the bucket's texts of other classes."""
+    degrees = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(F.count("*").alias("degree"))
+    rooted = _rooted(members, roots)
+    hub = F.max(F.struct(F.coalesce("degree", F.lit(0)).alias("degree"), "text_id", "root")).alias("hub")
+    hubs = rooted.join(degrees, "text_id", "left").groupBy("bucket").agg(hub, F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    pairs = rooted.join(hubs.select("bucket", "hub"), "bucket").where("root <> hub.root").select(F.col("hub.text_id").alias("a"), F.col("text_id").alias("b"))
+    return similar_pairs(kept(_distinct_pairs(pairs), "hub_pairs"), elements)
+
+
+def _similar_in_cell(cell: pa.Table) -> pa.Table:
+    """Links between the cell's first block and all its texts, where classes differ."""
+    lists = cell["elements"].combine_chunks()
+    size = np.diff(lists.offsets.to_numpy())
+    text, root, first = (cell[c].to_numpy() for c in ("text_id", "root", "first"))
+    pivot = np.flatnonzero(first)
+    _, code, times = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    common = times[code] > 1
+    code = (np.cumsum(times > 1) - 1)[code[common]]
+    row = np.repeat(np.arange(len(size)), size)[common]
+    order = np.argsort(code, kind="stable")
+    code, row = code[order], row[order]
+    shared = np.zeros((len(pivot), len(size)))
+    for at in range(0, int(code[-1]) + 1 if len(code) else 0, COLUMNS):
+        low, high = np.searchsorted(code, [at, at + COLUMNS])
+        holds = np.zeros((len(size), code[high - 1] - at + 1), np.float32)
+        holds[row[low:high], code[low:high] - at] = 1
+        shared += holds[pivot] @ holds.T
+    alike = shared >= SIMILARITY * (size[pivot][:, None] + size - shared)
+    a, b = np.nonzero(alike & (root[pivot][:, None] != root))
+    return pa.table({"a": text[pivot[a]], "b": text[b]})
+
+
+def links_left(members: DataFrame, roots: DataFrame, elements: DataFrame) -> DataFrame:
+    """All links between texts of a bucket that are in different classes.
+
+    The texts outside the bucket's largest class fill the first ``outer`` of its ``blocks``,
+    the largest class fills the others. Each outer block meets every other block in a cell.
+    """
+    rooted = kept(_rooted(members, roots), "rooted_members")
+    classes = rooted.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    buckets = classes.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("largest"), F.sum("n").alias("n")).where("n > largest.n")
+    sized = buckets.select("bucket", F.col("largest.root").alias("main"), F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("outer"), F.ceil(F.col("largest.n") / BLOCK).alias("inner"))
+    draw = F.xxhash64("text_id")
+    block = F.when(F.col("root") == F.col("main"), F.col("outer") + F.pmod(draw, "inner")).otherwise(F.pmod(draw, "outer"))
+    placed = rooted.join(sized, "bucket").select("bucket", "text_id", "root", "outer", block.alias("block"), (F.col("outer") + F.col("inner")).alias("blocks"))
+    met = placed.join(elements, "text_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("other <> block and least(other, block) < outer")
+    cells = met.select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "text_id", "root", (F.col("block") < F.col("other")).alias("first"), "elements")
+    return cells.groupBy("bucket", "i", "j").applyInArrow(_similar_in_cell, "a long, b long").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, class_id, class_size, text_copies, kept, k1, k2``.
 
@@ -149,13 +218,22 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     first = F.min_by(F.struct("doc_id", "bucket", "near", "has_words"), "node").alias("first")
     texts = kept(signed.groupBy("k1", "k2").agg(F.min("node").alias("text_id"), F.count("*").alias("text_copies"), first), "texts")
     worded = texts.where("first.has_words").select("text_id", "first.bucket", "first.near")
-    pairs = kept(candidate_pairs(worded), "pairs")
+    neighbours = bucket_neighbours(worded)
+    pairs = kept(_distinct_pairs(neighbours), "pairs")
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
     wanted = texts.join(involved, "text_id").select("text_id", "k1", "k2", F.col("first.doc_id").alias("known_id"))
     found = keyed.join(wanted, (keyed.k1 == wanted.k1) & (keyed.k2 == wanted.k2) & keyed.doc_id.eqNullSafe(wanted.known_id))
     elements = kept(found.select("text_id", "text").mapInArrow(_element_batches, "text_id long, elements array<int>").dropDuplicates(["text_id"]), "elements")
-    roots = components(kept(similar_pairs(pairs, elements), "links"))
+    links = kept(similar_pairs(pairs, elements), "links")
+    roots = components(links)
+    # in buckets of two texts, all has been compared
+    larger = neighbours.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    members = kept(neighbours.join(larger, "bucket").select("bucket", F.explode(F.array("a", "b")).alias("text_id")).distinct(), "bucket_members")
+    links = links.unionByName(kept(links_to_hubs(members, roots, links, elements), "hub_links"))
+    roots = components(links)
+    links = links.unionByName(kept(links_left(members, roots, elements), "links_left"))
+    roots = components(links)
 
     classed = texts.select("k1", "k2", "text_id", "text_copies").join(roots.withColumnRenamed("node", "text_id"), "text_id", "left")
     owner = kept(classed.select("k1", "k2", "text_copies", F.coalesce("root", "text_id").alias("root")), "text_classes")

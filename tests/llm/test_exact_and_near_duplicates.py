@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -63,3 +64,57 @@ def test_no_link_is_lost_in_a_large_family(spark):
     classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert all(classes[i] == classes[1000 + i] for i in range(150))
     assert len(set(classes.values())) == 150
+
+
+def shingle_set(text):
+    words = text.split()
+    seen = Counter()
+    found = set()
+    for at in range(len(words) - 4):
+        shingle = tuple(words[at : at + 5])
+        found.add((shingle, seen[shingle]))
+        seen[shingle] += 1
+    return found
+
+
+def similarity(a, b):
+    return len(a & b) / len(a | b)
+
+
+def test_all_copies_of_an_original_are_found(spark):
+    """Hundreds of edited copies are similar to their original, but hardly any two to each other."""
+    pick = random.Random(7)
+    originals = [prose(50 + k, 300).split() for k in range(2)]
+    texts = [" ".join(words) for words in originals]
+    for i in range(600):
+        words = list(originals[i % 2])
+        for at in pick.sample(range(5, 295), 5 + i % 2):
+            words[at] = f"edit{i}x{at}"
+        texts.append(" ".join(words))
+    sets = [shingle_set(t) for t in texts]
+    want = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if want[a] != want[b] and similarity(sets[a], sets[b]) >= 0.8:
+                low, high = sorted((want[a], want[b]))
+                want = [low if w == high else w for w in want]
+    assert Counter(want)[0] > 250
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
+def test_blocks_find_every_link_between_classes(spark, monkeypatch):
+    """One bucket of many texts, in more than one block, without any link known before."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 1 << 30, 100)
+    sets = [np.concatenate([base[rng.permutation(100)[: rng.integers(86, 96)]], rng.integers(0, 1 << 30, 5)]) for _ in range(90)]
+    elements = spark.createDataFrame([(i, s.tolist()) for i, s in enumerate(sets)], "text_id long, elements array<int>")
+    members = elements.selectExpr("1L bucket", "text_id")
+    roots = spark.createDataFrame([(i, 0) for i in range(40)], "node long, root long")
+    got = {frozenset(r) for r in near_duplicates.links_left(members, roots, elements).collect()}
+    as_sets = [set(s.tolist()) for s in sets]
+    want = {frozenset((a, b)) for a in range(90) for b in range(max(a + 1, 40), 90) if similarity(as_sets[a], as_sets[b]) >= 0.8}
+    assert 0 < len(want) < 3000
+    assert got == want
