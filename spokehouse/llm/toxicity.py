@@ -9,8 +9,8 @@ shared distribution alone, in both models. So a rare word that neither class kno
 says nothing. A text's score compares its two log-likelihoods per word and turns the
 difference into a probability by a logistic curve.
 
-The shared counts cover all documents. Words are hashed to a fixed number of cells, which
-bounds the model that is broadcast. The classes are learned from a bounded sample of the
+The shared counts cover all documents and every word of its own, by a 64-bit hash. Only words
+whose classes differ by more than chance are broadcast, with their weights. The classes are learned from a bounded sample of the
 labels, so that texts need no shuffle: one part is counted by class, and the curve is fitted to a bounded sample of the other part, whose words the models don't know.
 
 Texts without words (NULL, empty) get the score of an even comparison. Without labelled
@@ -30,7 +30,7 @@ from spokehouse.llm import text_arrays as ta
 from spokehouse.llm.tables import kept, named
 from spokehouse.llm.vectors import by_rows, sampled
 
-CELLS, DISCOUNT = 1 << 20, 0.75
+DISCOUNT = 0.75
 #: A word's classes differ by more than chance if the log-likelihood ratio statistic of its documents
 #: exceeds what the luckiest of all words would reach by at least this.
 EVIDENCE = 3.0
@@ -44,44 +44,42 @@ LINEAR_UP_TO = 0.005
 _INSIDE = ta.separators(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
-def _cells(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, bounds = ta.words(*ta.utf8(column), _INSIDE)
-    return (words >> np.uint64(44)).astype(np.int64), bounds
+    return words.view(np.int64), bounds
 
 
 COUNTS = ["ordinary", "toxic", "ordinary_documents", "toxic_documents", "documents"]
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each cell that a task has seen: its words and documents by class, and all its documents."""
-    found = np.zeros((len(COUNTS), CELLS), np.int32)
+    """For each word of a run of texts: its occurrences and documents by class, and all its documents."""
     texts = np.zeros(2, np.int64)
     for batch in ta.runs(batches, 0):
-        cell, bounds = _cells(batch.column(0))
+        words, bounds = _words(batch.column(0))
         kind = batch.column(1).to_numpy()
-        once = np.unique(np.repeat(np.arange(len(batch)), np.diff(bounds)) * CELLS + cell)
-        document, once = once // CELLS, once % CELLS
-        for k in (0, 1):
-            np.add.at(found[k], cell[np.repeat(kind == k, np.diff(bounds))], 1)
-            np.add.at(found[2 + k], once[kind[document] == k], 1)
-            texts[k] += (kind == k).sum()
-        np.add.at(found[4], once, 1)
-    seen = np.flatnonzero(found[4]).astype(np.int32)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), *[pa.array(f[seen].astype(np.int64)) for f in found]], ["cell", *COUNTS])
-    # cell -1 holds the number of texts of each class
-    yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), *[pa.array([n], pa.int64()) for n in (0, 0, *texts, 0)]], ["cell", *COUNTS])
-
-
-def word_weights(texts: DataFrame) -> np.ndarray | None:
-    """For each cell the log of how much likelier toxic texts use it, from ``text`` and ``kind`` (1 toxic, 0 ordinary, -1 not labelled)."""
-    by_task = texts.select("text", "kind").mapInArrow(_counts, "cell int, " + ", ".join(f"{c} long" for c in COUNTS))
-    counts = kept(by_task.groupBy("cell").agg(*[F.sum(c).alias(c) for c in COUNTS]), "word_counts")
-    texts_of = counts.where("cell = -1").first()
-    words = counts.where("cell >= 0")
+        types, word = np.unique(words, return_inverse=True)
+        n = len(types)
+        once = np.unique(np.repeat(np.arange(len(batch)), np.diff(bounds)) * n + word)
+        document, once = once // max(n, 1), once % max(n, 1)
+        of_word = np.repeat(kind, np.diff(bounds))
+        found = [np.bincount(w[k == c], minlength=n) for w, k in ((word, of_word), (once, kind[document])) for c in (0, 1)]
+        yield pa.RecordBatch.from_arrays([pa.array(types), *[pa.array(f) for f in (*found, np.bincount(once, minlength=n))]], ["word", *COUNTS])
+        texts += [(kind == c).sum() for c in (0, 1)]
+    # the row without a word holds the number of texts of each class
+    yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), *[pa.array([n], pa.int64()) for n in (0, 0, *texts, 0)]], ["word", *COUNTS])
+
+
+def word_weights(texts: DataFrame) -> tuple[np.ndarray, np.ndarray] | None:
+    """The telling words, sorted, and the log of how much likelier toxic texts use each, from ``text`` and ``kind`` (1 toxic, 0 ordinary, -1 not labelled)."""
+    by_run = texts.select("text", "kind").mapInArrow(_counts, "word long, " + ", ".join(f"{c} long" for c in COUNTS))
+    counts = kept(by_run.groupBy("word").agg(*[F.sum(c).alias(c) for c in COUNTS]), "word_counts")
+    texts_of = counts.where("word is null").first()
+    words = counts.where("word is not null")
     total = words.agg(*[F.sum(c).alias(c) for c in COUNTS], *[F.sum(F.least(F.col(c), F.lit(DISCOUNT))).alias(f"{c}_freed") for c in COUNTS[:2]], F.count("*").alias("types")).first()
     if not total.toxic or not total.ordinary:
         return None
-    shared = (F.col("documents") + 1) / float(total.documents + CELLS)
+    shared = (F.col("documents") + 1) / float(total.documents + total.types)
 
     def probability(kind: str) -> Column:
         return F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) / float(total[kind]) + total[f"{kind}_freed"] / total[kind] * shared
@@ -92,10 +90,16 @@ def word_weights(texts: DataFrame) -> np.ndarray | None:
         return F.when(n > 0, 2 * n * F.log(n / ((F.col("toxic_documents") + F.col("ordinary_documents")) * share))).otherwise(0.0)
 
     telling = words.where(surprise("toxic") + surprise("ordinary") > 2 * float(np.log(total.types)) + EVIDENCE)
-    table = telling.select("cell", F.log(probability("toxic") / probability("ordinary")).cast("float").alias("weight")).toArrow()
-    weights = np.zeros(CELLS, np.float32)
-    weights[table.column("cell").to_numpy()] = table.column("weight").to_numpy()
-    return weights
+    table = telling.select("word", F.log(probability("toxic") / probability("ordinary")).cast("float").alias("weight")).toArrow().sort_by("word")
+    return table.column("word").to_numpy(), table.column("weight").to_numpy()
+
+
+def weights_of(words: np.ndarray, telling: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weight of each word; 0 for words that aren't telling."""
+    if len(telling) == 0:
+        return np.zeros(len(words), np.float32)
+    at = np.minimum(np.searchsorted(telling, words), len(telling) - 1)
+    return np.where(telling[at] == words, weights[at], np.float32(0))
 
 
 def logistic_curve(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
@@ -132,8 +136,8 @@ def scored(docs: DataFrame, labels: DataFrame, may_learn: Column, count_share: C
     @F.arrow_udf("double")
     def difference(column: pa.Array) -> pa.Array:
         def per_word(part: pa.Array) -> np.ndarray:
-            cell, bounds = _cells(part)
-            sums = np.concatenate([[0.0], np.cumsum(model.value[cell], dtype=np.float64)])
+            words, bounds = _words(part)
+            sums = np.concatenate([[0.0], np.cumsum(weights_of(words, *model.value), dtype=np.float64)])
             return np.arcsinh((sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(np.diff(bounds), 1) / LINEAR_UP_TO)
 
         return pa.array(by_rows(column, per_word), pa.float64())

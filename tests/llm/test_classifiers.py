@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,3 +78,17 @@ def test_toxicity_on_held_out_documents(corpus, odd_docs, no_docs, no_labels):
     assert {r.score for r in toxicity.scored(odd_docs, no_labels, F.lit(True), F.lit(True)).collect()} == {0.0}
     assert toxicity.scored(odd_docs, labels, fold(3) != 1, fold(5) < 4).count() == odd_docs.count()
     assert toxicity.scored(no_docs, labels, F.lit(True), F.lit(True)).count() == 0
+
+
+def test_words_keep_counts_of_their_own(spark):
+    """Only the one word that sets toxic texts apart gets a weight, however many other words there are."""
+    # invented words; "grumblefoo" stands for an offensive one
+    common = [f"w{i}" for i in range(20)]
+    rows = [(" ".join([*common, *(["grumblefoo"] if i % 2 else [])]), i % 2) for i in range(400)]
+    rows += [(" ".join(f"rare{i}x{k}" for k in range(20_000)), -1) for i in range(100)]
+    telling, weights = toxicity.word_weights(spark.createDataFrame(rows, "text string, kind int"))
+    assert len(telling) == 1 and weights[0] > 0
+    others, _ = toxicity._words(pa.array([text for text, _ in rows[400:]] + [" ".join(common)]))
+    assert not toxicity.weights_of(others, telling, weights).any()
+    offensive, _ = toxicity._words(pa.array(["grumblefoo"]))
+    assert toxicity.weights_of(offensive, telling, weights).tolist() == weights.tolist()
