@@ -161,12 +161,13 @@ def links_to_hubs(members: DataFrame, roots: DataFrame, links: DataFrame, elemen
     rooted = _rooted(members, roots)
     hub = F.max(F.struct(F.coalesce("degree", F.lit(0)).alias("degree"), "text_id", "root")).alias("hub")
     hubs = rooted.join(degrees, "text_id", "left").groupBy("bucket").agg(hub, F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    pairs = rooted.join(hubs.select("bucket", "hub"), "bucket").where("root <> hub.root").select(F.col("hub.text_id").alias("a"), F.col("text_id").alias("b"))
+    # written first, so that the join can split a bucket of many texts
+    pairs = rooted.join(kept(hubs.select("bucket", "hub"), "hubs"), "bucket").where("root <> hub.root").select(F.col("hub.text_id").alias("a"), F.col("text_id").alias("b"))
     return similar_pairs(kept(_distinct_pairs(pairs), "hub_pairs"), elements)
 
 
 def _similar_in_cell(cell: pa.Table) -> pa.Table:
-    """Links between the cell's first block and all its texts, where classes differ."""
+    """Links that join the cell's classes as all links of its first block would, fewer than there are texts."""
     lists = cell["elements"].combine_chunks()
     size = np.diff(lists.offsets.to_numpy())
     text, root, first = (cell[c].to_numpy() for c in ("text_id", "root", "first"))
@@ -184,12 +185,18 @@ def _similar_in_cell(cell: pa.Table) -> pa.Table:
         holds[row[low:high], code[low:high] - at] = 1
         shared += holds[pivot] @ holds.T
     alike = shared >= SIMILARITY * (size[pivot][:, None] + size - shared)
-    a, b = np.nonzero(alike & (root[pivot][:, None] != root))
-    return pa.table({"a": text[pivot[a]], "b": text[b]})
+    label, a, b = root.copy(), [text[:0]], [text[:0]]
+    for p, near in zip(pivot, alike, strict=True):
+        near = np.flatnonzero(near & (label != label[p]))
+        joined, at = np.unique(label[near], return_index=True)
+        a.append(np.repeat(text[p], len(at)))
+        b.append(text[near[at]])
+        label[np.isin(label, joined)] = label[p]
+    return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
 
 def links_left(members: DataFrame, roots: DataFrame, elements: DataFrame) -> DataFrame:
-    """All links between texts of a bucket that are in different classes.
+    """Links that join all classes of a bucket which hold similar texts.
 
     The texts outside the bucket's largest class fill the first ``outer`` of its ``blocks``,
     the largest class fills the others. Each outer block meets every other block in a cell.
@@ -200,7 +207,7 @@ def links_left(members: DataFrame, roots: DataFrame, elements: DataFrame) -> Dat
     sized = buckets.select("bucket", F.col("largest.root").alias("main"), F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("outer"), F.ceil(F.col("largest.n") / BLOCK).alias("inner"))
     draw = F.xxhash64("text_id")
     block = F.when(F.col("root") == F.col("main"), F.col("outer") + F.pmod(draw, "inner")).otherwise(F.pmod(draw, "outer"))
-    placed = rooted.join(sized, "bucket").select("bucket", "text_id", "root", "outer", block.alias("block"), (F.col("outer") + F.col("inner")).alias("blocks"))
+    placed = rooted.join(kept(sized, "open_buckets"), "bucket").select("bucket", "text_id", "root", "outer", block.alias("block"), (F.col("outer") + F.col("inner")).alias("blocks"))
     met = placed.join(elements, "text_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("other <> block and least(other, block) < outer")
     cells = met.select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "text_id", "root", (F.col("block") < F.col("other")).alias("first"), "elements")
     return cells.groupBy("bucket", "i", "j").applyInArrow(_similar_in_cell, "a long, b long").distinct()
@@ -228,8 +235,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     links = kept(similar_pairs(pairs, elements), "links")
     roots = components(links)
     # in buckets of two texts, all has been compared
-    larger = neighbours.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = kept(neighbours.join(larger, "bucket").select("bucket", F.explode(F.array("a", "b")).alias("text_id")).distinct(), "bucket_members")
+    larger = kept(neighbours.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "larger_buckets")
+    shared = neighbours.join(larger, "bucket").select("bucket", F.explode(F.array("a", "b")).alias("text_id"))
+    members = kept(shared.repartition("bucket", "text_id").distinct(), "bucket_members")
     links = links.unionByName(kept(links_to_hubs(members, roots, links, elements), "hub_links"))
     roots = components(links)
     links = links.unionByName(kept(links_left(members, roots, elements), "links_left"))

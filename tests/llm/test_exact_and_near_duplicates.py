@@ -104,7 +104,7 @@ def test_all_copies_of_an_original_are_found(spark):
     assert [got[i] for i in range(len(texts))] == want
 
 
-def test_blocks_find_every_link_between_classes(spark, monkeypatch):
+def test_blocks_join_all_classes_with_similar_texts(spark, monkeypatch):
     """One bucket of many texts, in more than one block, without any link known before."""
     monkeypatch.setattr(near_duplicates, "BLOCK", 16)
     rng = np.random.default_rng(3)
@@ -117,4 +117,13 @@ def test_blocks_find_every_link_between_classes(spark, monkeypatch):
     as_sets = [set(s.tolist()) for s in sets]
     want = {frozenset((a, b)) for a in range(90) for b in range(max(a + 1, 40), 90) if similarity(as_sets[a], as_sets[b]) >= 0.8}
     assert 0 < len(want) < 3000
-    assert got == want
+    assert got <= want
+
+    def classes(links):
+        label = [0] * 40 + list(range(40, 90))
+        for a, b in links:
+            low, high = sorted((label[a], label[b]))
+            label = [low if x == high else x for x in label]
+        return label
+
+    assert classes(got) == classes(want)
