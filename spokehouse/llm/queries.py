@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.llm import exact_duplicates, languages, mixing, near_duplicates, packing, quality_model, quality_rules, sharding, token_counts, toxicity
+from spokehouse.llm import exact_duplicates, languages, lexical_search, mixing, near_duplicates, packing, quality_model, quality_rules, sharding, token_counts, toxicity, url_rules
 
+#: Host, start of the path, and verdict.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
 
 
@@ -83,3 +86,19 @@ def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = _fold(3) == 1
     scored = toxicity.scored(_documents(spark, source_dir), _labels(spark, source_dir), ~held_out, _fold(5) < 4)
     return scored.select("doc_id", (~F.col("learned_from")).alias("held_out"), "score", "predicted")
+
+
+def judge_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``page_id, host, path, rule, verdict``: which of ``URL_RULES`` decides about each page."""
+    rules = spark.range(1).select(F.inline(F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(("host", "path", "verdict"), rule, strict=True)]) for rule in URL_RULES])))
+    return url_rules.judged_urls(spark.read.parquet(f"{source_dir}/pages.parquet"), rules)
+
+
+def search_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``item_id, rank, doc_id, score``: the ten documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+
+
+def reference_sql(name: str) -> str:
+    """SQL for DuckDB that states what a query returns, for those that have one."""
+    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text(encoding="utf-8")
