@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.expressions import space_trim
-from spokehouse.operators.joins import skew_join
 
 
 def key_as_text(c: Column) -> Column:
@@ -80,8 +79,7 @@ def failing_columns(
 def orphans(df: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Rows whose non-NULL ``key`` matches no ``parent_key`` (a NULL parent hides nothing).
 
-    The parent keys are reduced to distinct values first; the anti join is
-    skew-aware because the child side may be dominated by a few keys.
+    Adaptive execution splits the child side where a few keys dominate it.
     """
-    keys = parent.select(F.col(parent_key).alias("_parent_key")).filter(F.col("_parent_key").isNotNull()).distinct()
-    return skew_join(df.filter(F.col(key).isNotNull()), keys, key, "_parent_key", "left_anti")
+    keys = parent.select(F.col(parent_key).alias("_parent_key"))
+    return df.filter(F.col(key).isNotNull()).join(keys, F.col(key) == F.col("_parent_key"), "left_anti")

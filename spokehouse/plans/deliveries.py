@@ -19,9 +19,8 @@ from spokehouse import schemas
 from spokehouse.functions.expressions import int_to_date
 from spokehouse.operators.cleanse import keep_latest, valid_ids
 from spokehouse.operators.io import audited_load, full_refresh, stamp_load_time
-from spokehouse.operators.joins import hot_keys, skew_left_join
 from spokehouse.operators.snapshots import SnapshotTable
-from spokehouse.plans import silver
+from spokehouse.plans import gold, silver
 from spokehouse.sources.csv_folder import read_csv_folder
 from spokehouse.sources.deliveries import (
     business_day,
@@ -189,9 +188,9 @@ def delivery_reconciliation(lines: DataFrame, products: DataFrame, customers: Da
     )
     per_product = products.groupBy(F.col("product_number").alias("_number")).agg(F.count(F.lit(1)).alias("_products"))
     per_customer = customers.groupBy(F.col("customer_id").alias("_id")).agg(F.count(F.lit(1)).alias("_customers"))
-    hot_customers = hot_keys(cleaned, "sls_cust_id")
-    keyed = skew_left_join(cleaned, per_product, "sls_prd_key", "_number")
-    keyed = skew_left_join(keyed, per_customer, "sls_cust_id", "_id", hot=hot_customers)
+    keyed = cleaned.join(per_product, F.col("sls_prd_key") == F.col("_number"), "left").join(
+        per_customer, F.col("sls_cust_id") == F.col("_id"), "left"
+    )
     fact_rows = F.coalesce("_products", F.lit(1)) * F.coalesce("_customers", F.lit(1))
     reached = keyed.groupBy("file_name").agg(
         F.count(F.when(F.col("_products").isNull(), 1)).alias("unknown_product"),
@@ -354,22 +353,8 @@ def incremental_fact_refresh(
         table.commit(spark.range(1).select(F.lit(0).alias("batch")))
     parsed = _pending(lines, schemas.SALES, table)
     sales = silver.clean_sales_values(typed_rows(parsed, schemas.SALES))
-    prod = products.select(F.col("product_number").alias("_p_number"), "product_key")
-    cust = customers.select(F.col("customer_id").alias("_c_id"), "customer_key")
-    with_product = skew_left_join(sales, prod, "sls_prd_key", "_p_number")
-    keyed = skew_left_join(with_product, cust, "sls_cust_id", "_c_id", hot=hot_keys(sales, "sls_cust_id"))
     batch = (table.version() or 0) + 1
-    appended = keyed.select(
-        F.col("sls_ord_num").alias("order_number"),
-        "product_key",
-        "customer_key",
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"),
-    )
+    appended = gold.fact_sales(sales, products, customers)
     appended.write.mode("overwrite").parquet(f"{fact_root}/batch={batch}")
     table.commit(spark.range(1).select(F.lit(batch).alias("batch")), parsed.select("file_name"))
     committed = F.col("batch") <= F.lit(table.version())

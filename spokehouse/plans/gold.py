@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import hot_keys, skew_left_join
 from spokehouse.operators.keys import current_rows, prefer_source, surrogate_key
 
 DIM_CUSTOMER_COLUMNS = [
@@ -136,20 +135,13 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     """Cleaned order lines with natural keys swapped for surrogate keys.
 
     Unmatched lines keep NULL keys. A customer with k dimension rows yields k
-    fact rows per line. Both lookups are skew-aware left joins, because one
-    product carries a large share of all lines and some customers are hot too.
+    fact rows per line. One product carries a large share of all lines; both
+    lookups are plain joins, whose hot keys adaptive execution splits over tasks.
     """
     prod = products.select(F.col("product_number").alias("_p_number"), "product_key")
     cust = customers.select(F.col("customer_id").alias("_c_id"), "customer_key")
-    lines = sales.select(
-        "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity", "sls_price"
-    )
-    # Both key samples come from the cleaned lines, so the customer sample does not
-    # re-run the product join.
-    hot_customers = hot_keys(lines, "sls_cust_id")
-    with_product = skew_left_join(lines, prod, "sls_prd_key", "_p_number")
-    with_customer = skew_left_join(with_product, cust, "sls_cust_id", "_c_id", hot=hot_customers)
-    return with_customer.select(
+    keyed = sales.join(prod, F.col("sls_prd_key") == F.col("_p_number"), "left").join(cust, F.col("sls_cust_id") == F.col("_c_id"), "left")
+    return keyed.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
         "customer_key",

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from spokehouse import queries
+from spokehouse.plans.gold import fact_sales
 
 
 def _plan(df) -> str:
@@ -30,3 +33,37 @@ def test_reports_do_not_window_the_fact_in_one_partition(spark, sf_small):
     for name in ("report_customers", "report_products", "product_performance", "cohort_retention"):
         plan = _plan(getattr(queries, name)(spark, sf_small))
         assert "SinglePartition" not in plan, name
+
+
+def test_a_product_with_most_sales_is_split_over_tasks(spark, tmp_path):
+    """The lookup of dimension keys leaves hot keys to adaptive execution."""
+    lines = spark.range(60_000).select(
+        F.concat(F.lit("SO"), "id").alias("sls_ord_num"),
+        F.when(F.col("id") % 3 > 0, "P-0").otherwise(F.concat(F.lit("P-"), F.col("id") % 500)).alias("sls_prd_key"),
+        (F.col("id") % 900).alias("sls_cust_id"),
+        *[F.lit(None).cast("date").alias(c) for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")],
+        *[F.col("id").alias(c) for c in ("sls_sales", "sls_quantity", "sls_price")],
+    )
+    lines.repartition(16).write.parquet(str(tmp_path / "sales"))
+    products = spark.range(500).select(F.concat(F.lit("P-"), "id").alias("product_number"), F.col("id").alias("product_key"))
+    customers = spark.range(800).select(F.col("id").alias("customer_id"), F.col("id").alias("customer_key"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        fact = fact_sales(spark.read.parquet(str(tmp_path / "sales")), products, customers)
+        rows = fact.collect()
+        assert "SortMergeJoin(skew=true)" in _plan(fact)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+    assert len(rows) == 60_000
+    assert sum(r.product_key == 0 for r in rows) == 40_000 + 40
+    assert sum(r.customer_key is None for r in rows) == sum(i % 900 >= 800 for i in range(60_000))
