@@ -11,14 +11,18 @@ Texts that agree in all coordinates of a band share a bucket, and any two simila
 a bucket end in one class. Three steps find the links, each for what the one before left:
 
 * A bucket's texts are sorted by further coordinates, which puts the most similar ones side
-  by side, and each is compared with its neighbour, in every band anew.
+  by side, and each is compared with its neighbour. A few bands find most classes; in the
+  others only neighbours of different classes are compared.
 * Where a bucket still holds several classes, its text with the most links is compared with
   the texts of all other classes. This gathers the copies of one original, which may be
   similar to it but not to each other.
-* Where several classes are left even so, each text outside the bucket's largest class is
-  compared with all texts of other classes, block by block.
+* Where several classes are left even so, texts with too many shingles of their own are put
+  aside, because they can't be similar to any other: pages that only share a template go no
+  further. Each other text outside the bucket's largest class is compared with all texts of
+  other classes, block by block.
 
-The comparison is exact, on the full shingle sets. Linked texts form a class.
+The comparison is exact, on the full shingle sets. Linked texts form a class. Each step
+links the classes of the one before, so links within a class are not carried along.
 
 Words are compared without case and punctuation. Texts of fewer than five words have one
 shingle. Equal texts (NULL counts as empty) are always in one class, also without words.
@@ -41,6 +45,8 @@ WORDS, SIMILARITY = 5, 0.8
 #: 16 bands of 4: two texts of similarity 0.8 share no bucket in 1 of 4,600 cases.
 BANDS, ROWS = 16, 4
 COORDINATES = BANDS * ROWS
+#: Bands whose neighbours are compared whatever their classes.
+FIRST_BANDS = 4
 #: Darts thrown at a text at first; doubled for texts with a coordinate that none hit.
 DARTS = 8 * COORDINATES
 #: Texts of a block, and shingles that are compared at a time.
@@ -150,6 +156,19 @@ def similar_pairs(pairs: DataFrame, elements: DataFrame, similarity: float = SIM
     return pairs.join(side("a"), "a").join(side("b"), "b").where(shared >= similarity * (F.size("in_a") + F.size("in_b") - shared)).select("a", "b")
 
 
+def _between_classes(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs (``a, b``) whose texts are in different classes, with their roots (``root_a, root_b``)."""
+    side = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where("root_a <> root_b")
+
+
+def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` (``node, root``) after joining the classes that ``links`` (``a, b``) connect."""
+    between = _between_classes(links, roots).select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct()
+    tops = components(between).select(F.col("node").alias("root"), F.col("root").alias("top"))
+    return kept(roots.join(tops, "root", "left").select("node", F.coalesce("top", "root").alias("root")), "roots")
+
+
 def _rooted(members: DataFrame, roots: DataFrame) -> DataFrame:
     """``members`` (``bucket, text_id``) with the ``root`` of their class so far."""
     return members.join(roots.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
@@ -195,6 +214,15 @@ def _similar_in_cell(cell: pa.Table) -> pa.Table:
     return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
 
+def able_to_link(texts: DataFrame, elements: DataFrame) -> DataFrame:
+    """The ``texts`` (``text_id``) that have enough shingles in common with others of them to be similar to one."""
+    sets = elements.join(texts, "text_id", "left_semi")
+    entries = kept(sets.select("text_id", F.size("elements").alias("size"), F.explode("elements").alias("element")), "open_shingles")
+    repeated = kept(entries.groupBy("element").agg(F.count("*").alias("n")).where("n > 1").select("element"), "repeated_shingles")
+    shared = entries.join(repeated, "element").groupBy("text_id").agg(F.count("*").alias("shared"), F.any_value("size").alias("size"))
+    return shared.where(F.col("shared") >= SIMILARITY * F.col("size")).select("text_id")
+
+
 def links_left(members: DataFrame, roots: DataFrame, elements: DataFrame) -> DataFrame:
     """Links that join all classes of a bucket which hold similar texts.
 
@@ -202,6 +230,9 @@ def links_left(members: DataFrame, roots: DataFrame, elements: DataFrame) -> Dat
     the largest class fills the others. Each outer block meets every other block in a cell.
     """
     rooted = kept(_rooted(members, roots), "rooted_members")
+    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
+    apart = kept(rooted.join(mixed, "bucket"), "members_of_open_buckets")
+    rooted = kept(apart.join(able_to_link(apart.select("text_id").distinct(), elements), "text_id"), "members_able_to_link")
     classes = rooted.groupBy("bucket", "root").agg(F.count("*").alias("n"))
     buckets = classes.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("largest"), F.sum("n").alias("n")).where("n > largest.n")
     sized = buckets.select("bucket", F.col("largest.root").alias("main"), F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("outer"), F.ceil(F.col("largest.n") / BLOCK).alias("inner"))
@@ -225,23 +256,25 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     first = F.min_by(F.struct("doc_id", "bucket", "near", "has_words"), "node").alias("first")
     texts = kept(signed.groupBy("k1", "k2").agg(F.min("node").alias("text_id"), F.count("*").alias("text_copies"), first), "texts")
     worded = texts.where("first.has_words").select("text_id", "first.bucket", "first.near")
-    neighbours = bucket_neighbours(worded)
-    pairs = kept(_distinct_pairs(neighbours), "pairs")
+    bands = lambda start, n: worded.select("text_id", *[F.slice(c, start, n).alias(c) for c in ("bucket", "near")])
+    early, late = (bucket_neighbours(bands(*part)) for part in ((1, FIRST_BANDS), (FIRST_BANDS + 1, BANDS)))
+    neighbours = early.unionByName(late)
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
+    involved = kept(neighbours.select(F.explode(F.array("a", "b")).alias("text_id")).distinct(), "involved_texts")
     wanted = texts.join(involved, "text_id").select("text_id", "k1", "k2", F.col("first.doc_id").alias("known_id"))
     found = keyed.join(wanted, (keyed.k1 == wanted.k1) & (keyed.k2 == wanted.k2) & keyed.doc_id.eqNullSafe(wanted.known_id))
     elements = kept(found.select("text_id", "text").mapInArrow(_element_batches, "text_id long, elements array<int>").dropDuplicates(["text_id"]), "elements")
-    links = kept(similar_pairs(pairs, elements), "links")
-    roots = components(links)
+    links = kept(similar_pairs(_distinct_pairs(early), elements), "links")
+    roots = _merged(involved.select(F.col("text_id").alias("node"), F.col("text_id").alias("root")), links)
+    apart = kept(_between_classes(_distinct_pairs(late), roots).select("a", "b"), "pairs_between_classes")
+    more = kept(similar_pairs(apart, elements), "late_links")
+    roots, links = _merged(roots, more), links.unionByName(more)
     # in buckets of two texts, all has been compared
     larger = kept(neighbours.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "larger_buckets")
     shared = neighbours.join(larger, "bucket").select("bucket", F.explode(F.array("a", "b")).alias("text_id"))
     members = kept(shared.repartition("bucket", "text_id").distinct(), "bucket_members")
-    links = links.unionByName(kept(links_to_hubs(members, roots, links, elements), "hub_links"))
-    roots = components(links)
-    links = links.unionByName(kept(links_left(members, roots, elements), "links_left"))
-    roots = components(links)
+    roots = _merged(roots, kept(links_to_hubs(members, roots, links, elements), "hub_links"))
+    roots = _merged(roots, kept(links_left(members, roots, elements), "links_left"))
 
     classed = texts.select("k1", "k2", "text_id", "text_copies").join(roots.withColumnRenamed("node", "text_id"), "text_id", "left")
     owner = kept(classed.select("k1", "k2", "text_copies", F.coalesce("root", "text_id").alias("root")), "text_classes")

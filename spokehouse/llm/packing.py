@@ -34,7 +34,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.llm import text_arrays as ta
-from spokehouse.llm.tables import BLANKS, kept, named
+from spokehouse.llm.tables import kept, named
+from spokehouse.llm.word_table import WordTable
 
 CAPACITY, END_TOKEN = 4096, 1
 #: Pieces over this share of the capacity are long.
@@ -42,8 +43,6 @@ LONG_SHARE = 1 / 8
 GROUPS = 256
 #: Parts into which the pieces of one length are dealt to be numbered.
 CELLS = 256
-#: Words whose ids a Python worker remembers.
-CACHED_WORDS = 500_000
 
 PIECE = "doc_id {}, piece int, start long, length long, ids_crc32 long"
 _encoders: dict = {}
@@ -57,7 +56,6 @@ class WordEncoder:
     that end a word. Other words are encoded one by one.
     """
 
-    word = re.compile(f"[^{BLANKS}]+")
     plain = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
     def __init__(self, definition: str):
@@ -71,66 +69,55 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self.known: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {"": b""}
+        self.words = WordTable(self._ids)
 
-    def _learn_stems(self, new: list[str]) -> None:
-        for at in range(0, len(new), 20_000):
-            some = new[at : at + 20_000]
+    def _stem_ids(self, stems: list[str]) -> dict[str, bytes]:
+        found = {"": b""}
+        for at in range(0, len(stems), 20_000):
+            some = stems[at : at + 20_000]
             ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
             raw, start = ids.tobytes(), 0
             for stem, end in zip(some, (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist(), strict=True):
-                self.stems[stem] = raw[start:end]
+                found[stem] = raw[start:end]
                 start = end
+        return found
 
-    def _learn(self, new: set[str]) -> None:
-        found = {w: m.groups() for w in new if (m := self.plain.fullmatch(w))} if self.ends.any() else {}
-        split = {w: (letters.lower(), rest) for w, (letters, rest) in found.items()}
-        self._learn_stems(list({part for pair in split.values() for part in pair}.difference(self.stems)))
-        for word, (letters, rest) in split.items():
-            self.known[word] = self.stems[letters] + self.stems[rest]
-        others = list(new.difference(split))
-        for word, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers."""
-        split = [self.word.findall(t or "") for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        if len(self.stems) > CACHED_WORDS:
-            self.stems = {"": b""}
-        self._learn(set().union(*split).difference(self.known))
-        for found in split:
-            yield b"".join(map(self.known.__getitem__, found))
+    def _ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        match = [self.plain.fullmatch(w) if self.ends.any() else None for w in words]
+        split = [(m[1].lower(), m[2]) if m else None for m in match]
+        stems = self._stem_ids(sorted({part for pair in split if pair for part in pair} - {""}))
+        others = iter(self.tokenizer.encode_batch_fast([w for w, pair in zip(words, split, strict=True) if not pair], add_special_tokens=False))
+        encoded = [stems[pair[0]] + stems[pair[1]] if pair else np.array(next(others).ids, "<u4").tobytes() for pair in split]
+        return np.frombuffer(b"".join(encoded), "<u4"), np.array([len(e) // 4 for e in encoded], np.int64)
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each with the end token, and where each text's ids start and the last one's end."""
+        ids, bounds = self.words.look_up(column)
+        ends = bounds[1:] + np.arange(len(column))
+        closed = np.full(len(ids) + len(column), END_TOKEN, "<u4")
+        closed[np.delete(np.arange(len(closed)), ends)] = ids
+        return closed, np.concatenate([[0], ends + 1])
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, with_ids: bool, id_col: str, text_col: str, capacity: int = CAPACITY) -> DataFrame:
     """The pieces of each document: ``doc_id, piece, start, length, ids_crc32`` and, if asked for, their ``ids``."""
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
-    end = np.array([END_TOKEN], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in _encoders or _encoders["file"] != tokenizer:
             _encoders.update(encoder=WordEncoder(definition.value), file=tokenizer)
         for batch in ta.runs(batches, 1):
-            row, number, pieces = [], [], []
-            for i, ids in enumerate(_encoders["encoder"].encode(batch.column(1).to_pylist())):
-                ids += end
-                for k, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    row.append(i)
-                    number.append(k)
-                    pieces.append(ids[at : at + 4 * capacity])
-            columns = [
-                batch.column(0).take(pa.array(row)),
-                pa.array(number, pa.int32()),
-                pa.array([k * capacity for k in number], pa.int64()),
-                pa.array([len(p) // 4 for p in pieces], pa.int64()),
-                pa.array([zlib.crc32(p) for p in pieces], pa.int64()),
-            ]
-            if with_ids:
-                bounds = np.concatenate([[0], np.cumsum([len(p) // 4 for p in pieces])]).astype(np.int32)
-                columns.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(pieces), "<i4"))))
+            ids, bounds = _encoders["encoder"].encode(batch.column(1))
+            pieces = -(-np.diff(bounds) // capacity)
+            row = np.repeat(np.arange(len(batch)), pieces)
+            number = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            first = bounds[row] + capacity * number
+            last = np.minimum(first + capacity, bounds[row + 1])
+            raw = memoryview(ids).cast("B")
+            sums = [zlib.crc32(raw[a:b]) for a, b in zip((4 * first).tolist(), (4 * last).tolist(), strict=True)]
+            columns = [batch.column(0).take(pa.array(row)), pa.array(number, pa.int32()), pa.array(capacity * number), pa.array(last - first), pa.array(sums, pa.int64())]
+            if with_ids:  # the pieces follow one another without gaps
+                columns.append(pa.ListArray.from_arrays(pa.array(np.append(first, len(ids)).astype(np.int32)), pa.array(ids.view("<i4"))))
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: len(columns)])
 
     schema = PIECE.format(docs.select(named(id_col)).schema[0].dataType.simpleString()) + ", ids array<int>" * with_ids

@@ -65,8 +65,8 @@ def separators(*groups: bytes) -> np.ndarray:
     return inside
 
 
-def words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word, and the positions in them at which the rows start and the last one ends."""
+def word_spans(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends in the data; no word reaches into the next row."""
     part = inside[data]
     new_row = np.zeros(len(data) + 1, bool)
     new_row[bounds] = True
@@ -74,7 +74,17 @@ def words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.
     starts[1:] &= ~part[:-1] | new_row[1:-1]
     ends = part
     ends[:-1] &= ~ends[1:] | new_row[1:-1]
-    first, last = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
+def words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word, and the positions in them at which the rows start and the last one ends."""
+    first, last = word_spans(data, bounds, inside)
+    return span_hashes(data, first, last), np.searchsorted(first, bounds)
+
+
+def span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A hash for the bytes of each span, from spans that follow one another."""
     hashes = np.empty(len(first), np.uint64)
     at = 0
     while at < len(first):
@@ -86,7 +96,7 @@ def words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.
         np.cumsum(_BYTE_VALUES[data[low : last[end - 1]]] * up[:size], out=sums[1:])
         hashes[at:end] = (sums[last[at:end] - low] - sums[first[at:end] - low]) * down[first[at:end] - low]
         at = end
-    return mixed(hashes), np.searchsorted(first, bounds)
+    return mixed(hashes)
 
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

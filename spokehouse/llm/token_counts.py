@@ -5,7 +5,7 @@ position, the best log-probability of all segmentations up to it, depends only o
 characters before it, so words with a common prefix share its scores. The distinct new
 words of a batch are visited in sorted order, which walks their trie depth first: each
 word keeps the scores of the prefix it shares with the one before and computes the rest.
-The count at a word's end is remembered for all its later occurrences.
+The count at a word's end is remembered for its later occurrences.
 
 Vocabulary pieces have no probabilities of their own here; they follow Zipf's law by rank.
 A character that no piece covers counts as its UTF-8 bytes. NULL and blank texts have 0
@@ -15,7 +15,6 @@ tokens.
 from __future__ import annotations
 
 import math
-import re
 from pathlib import Path
 
 import numpy as np
@@ -24,13 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.llm import text_arrays as ta
-from spokehouse.llm.tables import BLANKS, named
+from spokehouse.llm.tables import named
+from spokehouse.llm.word_table import WordTable
 
 #: Stands for the blank before a word.
 WORD_START = "▁"
 UNKNOWN_BYTE = -25.0
-#: Words whose counts a Python worker remembers.
-CACHED_WORDS = 600_000
 _counters: dict = {}
 
 
@@ -47,18 +45,17 @@ def piece_scores(model: bytes) -> dict[str, float]:
 class TrieCounter:
     """Token counts of words, remembered between calls."""
 
-    word = re.compile(f"[^{BLANKS}]+")
-
     def __init__(self, scores: dict[str, float]):
         self.scores, self.longest = scores, max(map(len, scores), default=1)
-        self.known: dict[str, int] = {}
+        self.words = WordTable(self._tokens)
 
-    def learn(self, words: set[str]) -> None:
-        """Count the tokens of new words."""
+    def _tokens(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of tokens of each word."""
         scores, longest = self.scores, self.longest
         path, forward, tokens = "", [0.0], [0]
-        for word in sorted(words):
-            text = WORD_START + word
+        counts = np.zeros(len(words), np.int64)
+        for at in sorted(range(len(words)), key=words.__getitem__):
+            text = WORD_START + words[at]
             shared = 0
             for a, b in zip(path, text, strict=False):
                 if a != b:
@@ -75,14 +72,14 @@ class TrieCounter:
                 forward.append(best)
                 tokens.append(count)
             path = text
-            self.known[word] = tokens[-1]
+            counts[at] = tokens[-1]
+        return counts, np.ones(len(words), np.int64)
 
-    def count(self, texts: list[str | None]) -> list[int]:
-        split = [self.word.findall(t or "") for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        self.learn(set().union(*split).difference(self.known))
-        return [sum(map(self.known.__getitem__, found)) for found in split]
+    def count(self, column: pa.Array) -> np.ndarray:
+        """The number of tokens of each text."""
+        tokens, bounds = self.words.look_up(column)
+        before = np.concatenate([[0], np.cumsum(tokens)])
+        return before[bounds[1:]] - before[bounds[:-1]]
 
 
 def token_count(spark: SparkSession, text: Column, vocabulary: str) -> Column:
@@ -94,7 +91,7 @@ def token_count(spark: SparkSession, text: Column, vocabulary: str) -> Column:
         if _counters.get("file") != vocabulary:
             _counters.update(counter=TrieCounter(piece_scores(model.value)), file=vocabulary)
         parts = ta.runs(iter([pa.RecordBatch.from_arrays([column], ["text"])]), 0)
-        return pa.array(np.array([n for part in parts for n in _counters["counter"].count(part.column(0).to_pylist())], np.int64))
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *[_counters["counter"].count(part.column(0)) for part in parts]]))
 
     return count(text)
 

@@ -58,15 +58,14 @@ def _may_be_listed(blocks: Column, entry: Column) -> Column:
 
 
 def listed_filter(rules: DataFrame) -> DataFrame:
-    """One row for a list (``host, path``): the filter's ``blocks``, the listed paths' ``lengths``, and the most ``labels`` of a host."""
+    """The Bloom filter of a list (``host, path``) as one row: its ``blocks``, each the bits of one block or NULL."""
     entries = rules.select(F.explode(F.array("host", F.concat("host", "path"))).alias("entry")).distinct()
     count = min(MAX_BLOCKS, max(1, math.ceil(entries.count() * BITS_PER_ENTRY / BLOCK_BITS)))
     key = F.xxhash64("entry")
     cells = F.array(*[F.shiftrightunsigned(key, s).bitwiseAND(F.lit(BLOCK_BITS - 1)) for s in CELL_SHIFTS])
     filled = entries.select(F.pmod(key, F.lit(count)).alias("id"), F.explode(cells).alias("cell")).groupBy("id").agg(F.bitmap_construct_agg("cell").alias("bits"))
-    blocks = rules.sparkSession.range(count).join(filled, "id", "left").agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "bits"))), lambda b: b["bits"]).alias("blocks"))
-    shape = rules.agg(F.collect_set(F.length("path")).alias("lengths"), F.coalesce(F.max(F.size(F.split("host", r"\."))), F.lit(0)).alias("labels"))
-    return blocks.join(shape, how="cross")  # one row each
+    all_blocks = rules.sparkSession.range(count).join(filled, "id", "left")
+    return all_blocks.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "bits"))), lambda b: b["bits"]).alias("blocks"))
 
 
 def _possible_rules(listed: Column, host: Column, path: Column) -> Column:
@@ -86,10 +85,12 @@ def judged_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url
     """
     usable = rules.where("host is not null and path is not null").select(F.translate("host", ascii_uppercase, ascii_lowercase).alias("host"), "path", "verdict")
     listed = kept(usable.groupBy("host", "path").agg(F.max("verdict").alias("verdict")), "url_rules")
-    table = kept(listed_filter(listed), "url_filter")
+    blocks = kept(listed_filter(listed), "url_filter").scalar()
+    lengths = listed.agg(F.collect_set(F.length("path"))).scalar()
+    labels = listed.agg(F.coalesce(F.max(F.size(F.split("host", r"\."))), F.lit(0))).scalar()
     host, path = host_and_path(named(url_col))
     urls = pages.select(F.monotonically_increasing_id().alias("at"), named(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
-    with_filter = urls.withColumn("listed", table.select(F.struct("blocks", "lengths", "labels")).scalar())
+    with_filter = urls.withColumn("listed", F.struct(blocks.alias("blocks"), lengths.alias("lengths"), labels.alias("labels")))
     # a one-element array binds the filter by its only use, so that Spark never copies it into rows
     possible = F.element_at(F.transform(F.array("listed"), lambda t: _possible_rules(t, F.col("host"), F.col("path"))), 1)
     tested = kept(with_filter.select("at", "page_id", "host", "path", possible.alias("possible")), "tested_urls")

@@ -127,3 +127,12 @@ def test_blocks_join_all_classes_with_similar_texts(spark, monkeypatch):
         return label
 
     assert classes(got) == classes(want)
+
+
+def test_pages_of_one_template_are_put_aside(spark):
+    """Made-up shingle sets: pages with a third of their own text, and two of them that nearly repeat another one."""
+    own = lambda i: [1000 * (i + 1) + k for k in range(50)]
+    sets = [[*range(100), *own(i)] for i in range(300)]
+    sets += [[*range(100), *own(i)[:-5], -i - 1] for i in (7, 8)]
+    elements = spark.createDataFrame(list(enumerate(sets)), "text_id long, elements array<int>")
+    assert sorted(r.text_id for r in near_duplicates.able_to_link(elements.select("text_id"), elements).collect()) == [7, 8, 300, 301]

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import zlib
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -38,14 +40,32 @@ def test_pieces_join_to_the_tokenizers_ids(odd_docs, no_docs, folder):
     assert packing.packed_documents(no_docs, path).count() == 0
 
 
+def test_cut_documents_keep_their_ids_and_checksums(spark, odd_docs, folder):
+    path = os.path.join(folder, "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    docs = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+    rows = packing.packed_documents(docs, path, capacity=100).collect()
+    got = {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in rows}
+    want = {}
+    for d in docs.collect():
+        ids = [*tokenizer.encode(d.text or "", add_special_tokens=False).ids, 1]
+        for piece, start in enumerate(range(0, len(ids), 100)):
+            part = ids[start : start + 100]
+            want[d.doc_id, piece] = (start, len(part), zlib.crc32(b"".join(i.to_bytes(4, "little") for i in part)))
+    assert len(rows) == len(got) and got == want
+
+
 def test_odd_words_are_encoded_as_in_whole_texts(folder):
     path = os.path.join(folder, "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         encoder = packing.WordEncoder(file.read())
     tokenizer = Tokenizer.from_file(path)
     texts = ["Don't STOP... 42nd É́a ΣΑΣ ß!? a b x_y <|endoftext|> 日本語 İ 'll ***", "", None, "é ́ ﬁ"]
-    got = [[int.from_bytes(ids[i : i + 4], "little") for i in range(0, len(ids), 4)] for ids in encoder.encode(texts)]
-    assert got == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    want = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
+    for remembered in (1 << 20, 1 << 20, 0):  # learned, from memory, and forgotten
+        encoder.words.remembered = remembered
+        ids, bounds = encoder.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == want
 
 
 def test_shared_prefixes_change_no_count():
@@ -62,7 +82,7 @@ def test_shared_prefixes_change_no_count():
 
     counter = token_counts.TrieCounter(scores)
     words = ["a", "ab", "abc", "abcb", "abd", "b", "é", "cab"]
-    assert counter.count([" ".join(words), None, ""]) == [sum(alone("▁" + w) for w in words), 0, 0]
+    assert counter.count(pa.array([" ".join(words), None, ""])).tolist() == [sum(alone("▁" + w) for w in words), 0, 0]
 
 
 def test_every_document_is_counted(odd_docs, no_docs, folder):
