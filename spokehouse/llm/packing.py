@@ -57,6 +57,7 @@ class WordEncoder:
     """
 
     plain = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+    stem = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[!-&(-/:-@\[-`{-~]+")
 
     def __init__(self, definition: str):
         import os
@@ -69,26 +70,29 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self.words = WordTable(self._ids)
+        self.stems, self.words = WordTable(self._stem_ids), WordTable(self._ids)
 
-    def _stem_ids(self, stems: list[str]) -> dict[str, bytes]:
-        found = {"": b""}
-        for at in range(0, len(stems), 20_000):
-            some = stems[at : at + 20_000]
+    def _stem_ids(self, stems: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded: dict[str, bytes] = {}
+        joined = [s for s in stems if self.stem.fullmatch(s)] if self.ends.any() else []
+        for at in range(0, len(joined), 20_000):
+            some = joined[at : at + 20_000]
             ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
             raw, start = ids.tobytes(), 0
             for stem, end in zip(some, (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist(), strict=True):
-                found[stem] = raw[start:end]
+                encoded[stem] = raw[start:end]
                 start = end
-        return found
+        others = [s for s in stems if s not in encoded]
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            encoded[word] = np.array(found.ids, "<u4").tobytes()
+        parts = [encoded[s] for s in stems]
+        return np.frombuffer(b"".join(parts), "<u4"), np.array([len(p) // 4 for p in parts], np.int64)
 
     def _ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        match = [self.plain.fullmatch(w) if self.ends.any() else None for w in words]
-        split = [(m[1].lower(), m[2]) if m else None for m in match]
-        stems = self._stem_ids(sorted({part for pair in split if pair for part in pair} - {""}))
-        others = iter(self.tokenizer.encode_batch_fast([w for w, pair in zip(words, split, strict=True) if not pair], add_special_tokens=False))
-        encoded = [stems[pair[0]] + stems[pair[1]] if pair else np.array(next(others).ids, "<u4").tobytes() for pair in split]
-        return np.frombuffer(b"".join(encoded), "<u4"), np.array([len(e) // 4 for e in encoded], np.int64)
+        match = map(self.plain.fullmatch, words) if self.ends.any() else [None] * len(words)
+        split = [(m[1].lower(), m[2]) if m else (w, "") for w, m in zip(words, match, strict=True)]
+        ids, bounds = self.stems.look_up(pa.array([part for pair in split for part in pair], pa.string()))
+        return ids, np.diff(bounds[::2])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with the end token, and where each text's ids start and the last one's end."""

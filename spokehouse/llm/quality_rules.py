@@ -1,11 +1,16 @@
 """Quality rules as weak supervision.
 
-Every rule votes good or bad on a document, or abstains. No rule has a veto: expectation
-maximisation estimates from all documents how often each rule is right, and the votes
-together, weighed by that, give the probability that a document is good. Documents enter the estimate as counts of vote patterns, of which there are at most
-3 to the number of rules, whatever the size of the corpus.
-
-NULL and empty texts have no words: all counts are 0 and the base check fails.
+Every rule looks at one trait of a document and votes good in its normal range, bad outside
+it, and abstains between the two. No rule has a veto: expectation maximisation estimates
+from all documents how often each rule casts each vote on good and on bad ones, and the votes
+together, weighed by that, give the probability that a document is good. A rule that often
+rejects what all others accept loses its weight. Documents enter the estimate as counts of
+vote patterns, of which there are at most 3 to the number of rules, whatever the size of the
+corpus.
+
+NULL and empty texts have no words: all counts are 0 and the base check fails. Repeated rows
+are judged, and count in the estimate, as often as they occur. A document whose probability
+equals the threshold is kept. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -19,9 +24,12 @@ from spokehouse.llm.tables import BLANKS, kept, named
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MIN_WORDS = 50
-EM_STEPS = 100
-#: A rule's accuracy before any vote is counted, and how many votes that belief weighs, as a share of all documents.
-PRIOR_RIGHT, PRIOR_SHARE = 0.95, 0.001
+EM_STEPS = 50
+#: How likely a rule votes bad, abstains or votes good before any vote is counted, on good and on bad
+#: documents: most faults are rare, and a bad document has few of them.
+PRIOR_GOOD, PRIOR_BAD = (0.002, 0.098, 0.9), (0.25, 0.15, 0.6)
+#: How many documents that belief weighs for each one that is there.
+PRIOR_SHARE = 1.0
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -83,40 +91,38 @@ def base_failed() -> Column:
 
 
 def votes() -> dict[str, Column]:
-    """Each rule's vote: 1 good, -1 bad, 0 abstains. Most rules know one fault and are silent without it."""
+    """Each rule's vote: 1 good, -1 bad, 0 abstains."""
     words, chars = F.col("n_words"), F.col("word_chars")
-    faults = {
-        "few_words": words < 5,
-        "word_length": (chars > 15 * words) | (chars < 2 * words),
-        "symbols": F.col("n_symbols") > 0.1 * words,
-        "same_lines": 40 * F.col("n_dup_lines") > words,
-        "repetition": F.col("n_repeat_words") > 0.4 * words,
-        "capitals": F.col("n_capitals") > 0.4 * chars,
+    good_and_bad = {
+        "length": (words >= 2 * MIN_WORDS, words < MIN_WORDS),
+        "word_length": ((chars >= 3 * words) & (chars <= 9 * words), (chars < 2 * words) | (chars > 15 * words)),
+        "symbols": (F.col("n_symbols") < 0.02 * words, F.col("n_symbols") > 0.1 * words),
+        "same_lines": (F.col("n_dup_lines") == 0, 40 * F.col("n_dup_lines") > words),
+        "repetition": (F.col("n_repeat_words") < 0.1 * words, F.col("n_repeat_words") > 0.4 * words),
+        "capitals": (F.col("n_capitals") < 0.1 * chars, F.col("n_capitals") > 0.4 * chars),
     }
-    prose = (words >= MIN_WORDS) & (F.col("n_symbols") < 0.02 * words) & (F.col("n_repeat_words") < 0.1 * words) & (F.col("n_capitals") < 0.1 * chars)
-    return {name: F.when(found, -1).otherwise(0) for name, found in faults.items()} | {"prose": F.when(prose, 1).otherwise(0)}
+    return {name: F.when(bad, -1).when(good, 1).otherwise(0) for name, (good, bad) in good_and_bad.items()}
 
 
 def estimate(patterns: list[tuple[tuple[int, ...], int]]) -> dict[tuple[int, ...], float]:
     """The probability that a document is good for each vote pattern, from the patterns and their numbers of documents.
 
-    A rule that votes is right with its own accuracy, at least one half, whatever the
-    document; both classes count as equally likely, so that without any vote the
-    probability is one half. A rule that no other rule speaks for or against keeps its
-    prior accuracy.
+    Both classes count as equally likely.
     """
     rules = range(len(patterns[0][0])) if patterns else range(0)
     weight = max(1.0, PRIOR_SHARE * sum(n for _, n in patterns))
-    right = [PRIOR_RIGHT for _ in rules]
+    casts = [[dict(zip((-1, 0, 1), prior, strict=True)) for _ in rules] for prior in (PRIOR_BAD, PRIOR_GOOD)]
     chance: dict[tuple[int, ...], float] = {}
     for _ in range(EM_STEPS):
-        for votes_, _n in patterns:
-            good, bad = (prod(right[r] if v == side else 1 - right[r] for r, v in enumerate(votes_) if v) for side in (1, -1))
-            chance[votes_] = good / (good + bad)
-        for r in rules:
-            cast = sum(n for p, n in patterns if p[r])
-            agreed = sum(n * (chance[p] if p[r] > 0 else 1 - chance[p]) for p, n in patterns if p[r])
-            right[r] = min(0.999, max(0.5, (agreed + weight * PRIOR_RIGHT) / (cast + weight)))
+        for pattern, _n in patterns:
+            bad, good = (prod(cast[r][vote] for r, vote in enumerate(pattern)) for cast in casts)
+            chance[pattern] = good / (good + bad)
+        for is_good, prior in enumerate((PRIOR_BAD, PRIOR_GOOD)):
+            members = [(p, n * (chance[p] if is_good else 1 - chance[p])) for p, n in patterns]
+            total = sum(n for _, n in members)
+            for r in rules:
+                for vote, share in zip((-1, 0, 1), prior, strict=True):
+                    casts[is_good][r][vote] = (sum(n for p, n in members if p[r] == vote) + weight * share) / (total + weight)
     return chance
 
 

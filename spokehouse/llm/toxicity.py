@@ -14,7 +14,9 @@ whose classes differ by more than chance are broadcast, with their weights. The
 labels, so that texts need no shuffle: one part is counted by class, and the curve is fitted to a bounded sample of the other part, whose words the models don't know.
 
 Texts without words (NULL, empty) get the score of an even comparison. Without labelled
-documents of both classes nothing can be told and every score is 0.
+documents of both classes nothing can be told and every score is 0. If they don't suffice to
+fit the curve too, a fixed one is used. Repeated rows are scored one by one and count as
+often as they occur.
 """
 
 from __future__ import annotations
@@ -40,6 +42,8 @@ THRESHOLD = 0.7
 #: Differences per word up to about this enter the curve as they are, larger ones by their logarithm:
 #: one toxic word in a few hundred says nearly as much as one in ten.
 LINEAR_UP_TO = 0.005
+#: Slope and intercept of the curve if no labels of both classes are left to fit it.
+FIXED_CURVE = (1.0, -1.0)
 #: Words are runs of letters and digits; all other ASCII characters separate them.
 _INSIDE = ta.separators(bytes(b for b in range(128) if not chr(b).isalnum()))
 
@@ -104,6 +108,8 @@ def weights_of(words: np.ndarray, telling: np.ndarray, weights: np.ndarray) -> n
 
 def logistic_curve(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
     """Slope and intercept of ``P(y = 1 | x)``, with a slight pull to 0, by Newton's method."""
+    if not 0 < y.sum() < len(y):
+        return FIXED_CURVE
     scale = x.std() or 1.0
     a = np.stack([x / scale, np.ones(len(x))], axis=1)
     w = np.zeros(2)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from spokehouse.llm import text_arrays as ta
 
 #: Bytes of values and hashes that a Python worker remembers.
-REMEMBERED = 64 << 20
+REMEMBERED = 96 << 20
 _INSIDE = ta.separators(ta.BLANK_BYTES)
 
 

@@ -42,6 +42,16 @@ def test_rule_counts_equal_brute_force(spark, data_root, odd_docs, no_docs):
     assert quality_rules.judged_documents(no_docs).count() == 0
 
 
+def test_no_rule_has_a_veto():
+    """Made-up votes of five rules: the last one rejects at random, the others agree with each other."""
+    good, bad = (1, 1, 1, 1), (-1, -1, 1, -1)
+    chance = quality_rules.estimate([((*good, 1), 500), ((*good, -1), 400), ((*bad, 1), 60), ((*bad, -1), 40)])
+    assert chance[*good, -1] > 0.5 > chance[*bad, 1]
+    trusted = quality_rules.estimate([((*good, 1), 900), ((*good, -1), 10), ((*bad, -1), 90)])
+    assert trusted[*good, -1] < 0.5
+    assert quality_rules.estimate([]) == {}
+
+
 def test_rules_agree_with_labels(corpus):
     docs, labels = corpus
     judged = quality_rules.judged_documents(docs).where("not base_failed").join(labels, "doc_id")
@@ -80,6 +90,17 @@ def test_toxicity_on_held_out_documents(corpus, odd_docs, no_docs, no_labels):
     assert toxicity.scored(no_docs, labels, F.lit(True), F.lit(True)).count() == 0
 
 
+def test_toxicity_from_five_labels(spark):
+    """Too few labels for the curve still give scores from 0 to 1, higher for toxic texts."""
+    # invented words; "grumblefoo" stands for an offensive one
+    texts = ["grumblefoo " * 30 + "you", "fine day", "good day " * 30, "grumblefoo", None] * 8
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, 0), (3, 1), (6, 0)], "doc_id long, toxic int")
+    rows = {r.doc_id: r for r in toxicity.scored(docs, labels, F.lit(True), F.lit(True)).collect()}
+    assert all(0 <= r.score <= 1 for r in rows.values())
+    assert rows[35].score >= rows[37].score
+
+
 def test_words_keep_counts_of_their_own(spark):
     """Only the one word that sets toxic texts apart gets a weight, however many other words there are."""
     # invented words; "grumblefoo" stands for an offensive one
