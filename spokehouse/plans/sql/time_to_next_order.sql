@@ -1,0 +1,12 @@
+WITH order_days AS (
+  SELECT DISTINCT sls_cust_id, sls_order_dt AS day FROM silver_sales
+  WHERE sls_cust_id IS NOT NULL AND sls_order_dt <= DATE '2026-06-30'
+), waits AS (
+  SELECT day, lead(day) OVER (PARTITION BY sls_cust_id ORDER BY day) AS next FROM order_days
+), lengths AS (
+  SELECT date_diff('day', day, coalesce(next, DATE '2026-06-30'))::INT AS days, count(*) AS waits, count(next) AS orders FROM waits GROUP BY 1
+), risk AS (
+  SELECT days, sum(waits) OVER (ORDER BY days DESC)::BIGINT AS at_risk, orders FROM lengths
+)
+SELECT days, at_risk, orders, product(1 - orders::DOUBLE / at_risk) OVER (ORDER BY days) AS share_waiting
+FROM risk WHERE orders > 0

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.operators.sketches import heavy_hitters
-from spokehouse.plans import baskets, checks, deliveries, explore, models, reports, trends
+from spokehouse.plans import baskets, breaks, checks, customers, deliveries, explore, models, profiling, reports, trends
 from spokehouse.plans.warehouse import (
     DEFAULT_AS_OF,
     FEED_NAMES,
@@ -549,3 +549,29 @@ def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def repurchase_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scores as of 1 April 2026 for orders in the 90 days that follow."""
     return models.repurchase_scores(_wh(spark, source_dir).silver("crm_sales_details"), dt.date(2026, 4, 1))
+
+
+# -- customers' next steps, revenue levels and undeclared keys ---------------
+
+def time_to_next_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.time_to_next_order(_wh(spark, source_dir).silver("crm_sales_details"), dt.date(2026, 6, 30))
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expectations as of 1 July 2025 for the year that follows."""
+    return customers.customer_lifetime_value(_wh(spark, source_dir).silver("crm_sales_details"), dt.date(2025, 7, 1))
+
+
+def buying_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return customers.buying_sequences(wh.silver("crm_sales_details"), wh.silver("crm_prd_info"))
+
+
+def revenue_break_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return breaks.revenue_break_points(wh.fact_sales, wh.dim_products, dt.date(2019, 1, 1), dt.date(2026, 6, 30))
+
+
+def raw_table_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return profiling.raw_table_keys({name: wh.source(name) for name in FEED_NAMES})
