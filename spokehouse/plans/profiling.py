@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -18,16 +19,20 @@ Columns = frozenset[str]
 def _group_counts(df: DataFrame, sets: set[Columns]) -> dict[Columns, int]:
     """In how many different values each set of columns occurs, all sets in one pass over the table.
 
-    Values are told apart by 128 bits, so what is shuffled doesn't depend on their width.
+    Every value has a hash of 128 bits of its own, and a set's hash is put together from
+    those, so that each further set costs little and what is shuffled doesn't depend on the
+    width of the columns.
     """
     ordered = list(sets)
+    halves = (0, 1)
+    # hashes pass over NULLs, so each one also says whether the value is NULL
+    hashes = [F.xxhash64(F.lit(c), F.lit(half), F.col(c), F.col(c).isNull()).alias(f"{half}{c}") for c in df.columns for half in halves]
 
     def entry(at: int, columns: Columns) -> Column:
-        # hashes pass over NULLs, so each column says whether it has one
-        values = [v for c in df.columns if c in columns for v in (F.col(c), F.col(c).isNull())]
-        return F.struct(F.lit(at).alias("at"), F.xxhash64(F.lit(0), *values).alias("h1"), F.xxhash64(F.lit(1), *values).alias("h2"))
+        joined = [reduce(Column.bitwiseXOR, [F.col(f"`{half}{c}`") for c in df.columns if c in columns], F.lit(0)) for half in halves]
+        return F.struct(F.lit(at).alias("at"), *[j.alias(f"h{half}") for half, j in zip(halves, joined, strict=True)])
 
-    entries = df.select(F.inline(F.array(*[entry(at, s) for at, s in enumerate(ordered)]))).distinct()
+    entries = df.select(*hashes).select(F.inline(F.array(*[entry(at, s) for at, s in enumerate(ordered)]))).distinct()
     counts = {r["at"]: r["n"] for r in entries.groupBy("at").agg(F.count(F.lit(1)).alias("n")).collect()}
     return {s: counts.get(at, 0) for at, s in enumerate(ordered)}
 
@@ -36,17 +41,19 @@ class _Sample:
     """Some rows of a table: what they contradict can't hold in the table."""
 
     def __init__(self, rows: pd.DataFrame) -> None:
-        self.codes = {c: pd.factorize(rows[c], use_na_sentinel=False)[0].astype(np.int64) for c in rows}
+        self.codes = {frozenset([c]): pd.factorize(rows[c], use_na_sentinel=False)[0].astype(np.int64) for c in rows}
+        self.codes[frozenset()] = np.zeros(len(rows), np.int64)
         self.rows = len(rows)
-        self.groups: dict[Columns, int] = {}
+
+    def _code(self, columns: Columns) -> np.ndarray:
+        """A number for each different value of the columns."""
+        if columns not in self.codes:
+            last = frozenset([max(columns)])
+            self.codes[columns] = pd.factorize(self._code(columns - last) * self.rows + self.codes[last])[0].astype(np.int64)
+        return self.codes[columns]
 
     def count(self, columns: Columns) -> int:
-        if columns not in self.groups:
-            code = np.zeros(self.rows, np.int64)
-            for c in sorted(columns):
-                code = np.unique(code * (self.codes[c].max(initial=0) + 1) + self.codes[c], return_inverse=True)[1]
-            self.groups[columns] = len(np.unique(code))
-        return self.groups[columns]
+        return int(self._code(columns).max(initial=-1)) + 1
 
 
 def keys_and_dependencies(df: DataFrame) -> list[tuple[str, Columns, str | None]]:
