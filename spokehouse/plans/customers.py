@@ -34,7 +34,7 @@ def time_to_next_order(sales: DataFrame, end_date: dt.date) -> DataFrame:
     at_least = Window.orderBy(F.col("days").desc())
     ended = lengths.withColumn("at_risk", F.sum("_waits").over(at_least)).filter(F.col("orders") > 0)
     lasting = F.product(1 - F.col("orders") / F.col("at_risk")).over(Window.orderBy("days"))
-    return ended.select("days", "at_risk", "orders", lasting.alias("share_waiting"))
+    return ended.select("days", "at_risk", "orders", F.round(lasting, 12).alias("share_waiting"))
 
 
 #: What is known of a customer at a cutoff, for predicting the time after it.

@@ -8,5 +8,5 @@ WITH order_days AS (
 ), risk AS (
   SELECT days, sum(waits) OVER (ORDER BY days DESC)::BIGINT AS at_risk, orders FROM lengths
 )
-SELECT days, at_risk, orders, product(1 - orders::DOUBLE / at_risk) OVER (ORDER BY days) AS share_waiting
+SELECT days, at_risk, orders, round(product(1 - orders::DOUBLE / at_risk) OVER (ORDER BY days), 12) AS share_waiting
 FROM risk WHERE orders > 0
