@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences, in stages that are each written.
 
 Every stage takes ``(spark, docs, source_dir)`` and works on all that the one before kept.
-All but the last return the columns of the documents.
+All but the last return the columns of the documents. Once a stage is written, what only
+led to it is deleted, so that one copy of the corpus remains.
+
+A NULL text counts as an empty one; of equal texts and repeated rows deduplication keeps one.
+Without labels no document is rejected, and an empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -10,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.llm import exact_duplicates, mixing, near_duplicates, packing, quality_model
 from spokehouse.llm.queries import tokenizer_file
-from spokehouse.llm.tables import kept
+from spokehouse.llm.tables import kept, noted_tables, remove_tables
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -50,6 +54,9 @@ STAGES = [
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """All stages over the documents of a folder."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    for name, stage in STAGES[:-1]:
-        docs = kept(stage(spark, docs, source_dir), name.replace(" ", "_"))
+    with noted_tables() as paths:
+        for name, stage in STAGES[:-1]:
+            docs = kept(stage(spark, docs, source_dir), name.replace(" ", "_"))
+            remove_tables(spark, paths[:-1])
+            del paths[:-1]
     return STAGES[-1][1](spark, docs, source_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -107,9 +108,24 @@ def test_words_keep_counts_of_their_own(spark):
     common = [f"w{i}" for i in range(20)]
     rows = [(" ".join([*common, *(["grumblefoo"] if i % 2 else [])]), i % 2) for i in range(400)]
     rows += [(" ".join(f"rare{i}x{k}" for k in range(20_000)), -1) for i in range(100)]
-    telling, weights = toxicity.word_weights(spark.createDataFrame(rows, "text string, kind int"))
-    assert len(telling) == 1 and weights[0] > 0
+    (telling, weights), (phrases, _), _ = toxicity.learned(spark.createDataFrame(rows, "text string, kind int"))
+    assert len(telling) == 1 and weights[0] > 0 and len(phrases) == 0
     others, _ = toxicity._words(pa.array([text for text, _ in rows[400:]] + [" ".join(common)]))
     assert not toxicity.weights_of(others, telling, weights).any()
     offensive, _ = toxicity._words(pa.array(["grumblefoo"]))
     assert toxicity.weights_of(offensive, telling, weights).tolist() == weights.tolist()
+
+
+def test_toxic_phrase_of_harmless_words(spark):
+    """Two words that are as common in ordinary texts, but never in a row there, are toxic together only."""
+    # invented words; "velvet lantern" stands for an offensive phrase
+    def text(i, toxic):
+        words = random.Random(i).choices([f"w{k}" for k in range(40)], k=30)
+        return " ".join([*words[:10], *(["velvet", "lantern"] if toxic else ["lantern", *words[10:15], "velvet"]), *words[15:]])
+
+    docs = spark.createDataFrame([(i, text(i, i % 4 == 0)) for i in range(1200)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")).where("doc_id < 1000")
+    (words, _), (phrases, weights), (firsts, after) = toxicity.learned(docs.join(labels, "doc_id").select("text", F.col("toxic").alias("kind")))
+    assert len(words) == 0 and len(phrases) >= 1 and weights.max() > 2 and len(firsts) >= 1 and (after <= 0).all()
+    scores = {r.doc_id: r for r in toxicity.scored(docs, labels, F.lit(True), fold(5) < 4).collect()}
+    assert all(scores[i].predicted == (i % 4 == 0) for i in range(1000, 1200))

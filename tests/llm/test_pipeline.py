@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
+from spokehouse.llm import tables
 
 
 @pytest.mark.parametrize("rows", ["odd", "none"])
@@ -19,3 +22,13 @@ def test_pipeline_on_small_tables(spark, tmp_path, rows):
     found = {r.doc_id for r in packed}
     assert (9 in found and len(found & {1, 2, 3}) == 1) if rows == "odd" else not packed
     assert all(r.length == len(r.ids) for r in packed)
+
+
+def test_tables_in_between_are_deleted(spark):
+    with tables.noted_tables() as paths:
+        first = tables.kept(spark.range(10), "first")
+        second = tables.kept(first.where("id > 4"), "second")
+        tables.remove_tables(spark, paths[:-1])
+    tables.kept(spark.range(3), "later")
+    assert len(paths) == 2 and second.count() == 5
+    assert [Path(p.removeprefix("file:")).exists() for p in paths] == [False, True]
