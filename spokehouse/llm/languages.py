@@ -2,11 +2,14 @@
 
 Texts are unit vectors of hashed byte n-grams, weighed by inverse document frequency. Each
 language has several centroids, clustered by cosine from a bounded sample of its labelled
-texts; document frequencies come from all labelled texts. A text gets the language of the
+texts; document frequencies come from all labelled texts. The ``MAX_LANGUAGES`` values of ``lang``
+with the most texts are learned. A text gets the language of the
 centroid with the largest cosine. ``is_far`` rejects that answer: the text lies farther
 from the centroid than almost all texts it was made from.
 
 NULL texts, texts without a letter, and all texts if no language was learned, are ``und``.
+Repeated rows teach as often as they occur and get the same answer; of equally near centroids the
+first one counts, by language.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from spokehouse.llm.vectors import batches_of, by_rows, gram_counts, sampled, un
 SIZE, CENTROIDS, LLOYD_STEPS = 4096, 4, 12
 #: Labelled texts of each language from which its centroids are clustered.
 SAMPLE_PER_LANGUAGE = 1500
+#: Languages that are learned, which bounds the centroids sent to every task to 64 MB.
+MAX_LANGUAGES = 1000
 #: Share of a centroid's own texts that are near enough.
 NEAR_SHARE = 0.999
 UNKNOWN = "und"
@@ -45,6 +50,15 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(SIZE + 1), pa.int32()), pa.array([*found, texts], pa.int64())], ["gram", "n"])
 
 
+def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-gram counts of each text in place of the text, so that a group's size doesn't depend on its texts' lengths."""
+    for batch in batches:
+        for part in batches_of(batch):
+            found = _counts(part.column(0)).astype(np.int32)
+            offsets = pa.array(np.arange(len(part) + 1) * SIZE, pa.int32())
+            yield pa.RecordBatch.from_arrays([part.column(1), pa.ListArray.from_arrays(offsets, pa.array(found.ravel()))], ["lang", "counts"])
+
+
 def _clusters(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Centroids of unit vectors by cosine, and the least cosine that counts as near for each."""
     centers = x[:1]
@@ -64,14 +78,16 @@ def learned(examples: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray, np.
     weights = np.log((1 + totals.get(SIZE, 0)) / (1 + np.array([totals.get(g, 0) for g in range(SIZE)]))).astype(np.float32) + 0.1
 
     def fit(table: pa.Table) -> pa.Table:
-        x = np.concatenate([unit(np.sqrt(_counts(part.column(0))) * weights) for b in table.select(["text"]).combine_chunks().to_batches() for part in batches_of(b)])
-        centers, near = _clusters(x)
+        found = np.concatenate([chunk.flatten().to_numpy() for chunk in table.column("counts").chunks]).reshape(-1, SIZE)
+        centers, near = _clusters(unit(np.sqrt(found.astype(np.float32)) * weights))
         lang = table.column("lang").combine_chunks().slice(0, 1).take(pa.array([0] * len(centers)))
         return pa.table({"lang": lang, "center": pa.array(list(centers.astype(np.float32)), pa.list_(pa.float32())), "near": near.astype(np.float64)})
 
-    shares = examples.groupBy("lang").agg((SAMPLE_PER_LANGUAGE / F.count("*")).alias("share"))
+    sizes = examples.groupBy("lang").agg(F.count("*").alias("texts")).orderBy(F.desc("texts"), "lang").limit(MAX_LANGUAGES)
+    shares = sizes.select("lang", (SAMPLE_PER_LANGUAGE / F.col("texts")).alias("share"))
     some = examples.join(F.broadcast(shares), "lang").where(sampled(F.col("key"), F.col("share")) | (F.col("share") >= 1))
-    rows = some.select("lang", "text").groupBy("lang").applyInArrow(fit, "lang string, center array<float>, near double").orderBy("lang", "center").collect()
+    counted = some.select("text", "lang").mapInArrow(_count_rows, "lang string, counts array<int>")
+    rows = counted.groupBy("lang").applyInArrow(fit, "lang string, center array<float>, near double").orderBy("lang", "center").collect()
     return [r.lang for r in rows], np.array([r.center for r in rows], np.float32).reshape(-1, SIZE), np.array([r.near for r in rows]), weights
 
 
@@ -83,7 +99,7 @@ def identified(docs: DataFrame, may_learn: Column, id_col: str = "doc_id", text_
     rows = docs.select(named(id_col).alias("doc_id"), named(text_col).alias("text"), named(lang_col).cast("string").alias("lang"), F.coalesce(may_learn, F.lit(True)).alias("learned_from"))
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     examples = rows.where(F.col("learned_from") & F.col("lang").isNotNull() & has_letter)
-    languages, centers, near, weights = learned(examples.select(F.col("doc_id").alias("key"), F.lower("text").alias("text"), "lang"))
+    languages, centers, near, weights = learned(examples.select(F.xxhash64("doc_id", "text").alias("key"), F.lower("text").alias("text"), "lang"))
     model = docs.sparkSession.sparkContext.broadcast((centers.T.copy(), weights))
 
     @F.arrow_udf("struct<at:int,cosine:double>")

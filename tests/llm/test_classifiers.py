@@ -79,6 +79,16 @@ def test_language_on_held_out_documents(corpus, odd_docs, no_docs):
     assert languages.identified(no_docs, F.lit(True)).count() == 0
 
 
+def test_languages_are_sampled_without_ids(spark, monkeypatch):
+    """Of many texts without an id some are learned from; languages beyond the limit aren't learned."""
+    monkeypatch.setattr(languages, "SAMPLE_PER_LANGUAGE", 20)
+    monkeypatch.setattr(languages, "MAX_LANGUAGES", 2)
+    # texts of invented letters for three made-up languages
+    rows = [(None, " ".join(random.Random(i).choices(words, k=30)), lang) for lang, words, n in (("aa", ["kala", "maka"], 200), ("bb", ["zuro", "ruzo"], 100), ("cc", ["wexi"], 5)) for i in range(n)]
+    found = languages.identified(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True))
+    assert {r.lang_pred for r in found.collect()} == {"aa", "bb"}
+
+
 def test_toxicity_on_held_out_documents(corpus, odd_docs, no_docs, no_labels):
     docs, labels = corpus
     found = toxicity.scored(docs, labels, fold(3) != 1, fold(5) < 4).where("not learned_from").join(labels, "doc_id")
