@@ -189,6 +189,15 @@ class Warehouse:
         built = [name for name in GOLD_TABLES + REPORT_TABLES if name in self._tables]
         publish_views(self.spark, {name: self.path(name) for name in built})
 
+    def discard(self) -> None:
+        """Delete the latest load of every table that this object wrote; it can't be read afterwards."""
+        for path in self._paths.values():
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        with self._lock:
+            self._paths.clear()
+            self._tables.clear()
+
     def refresh(self) -> DataFrame:
         """Daily full refresh of every layer, in order, with an audit row per step.
 

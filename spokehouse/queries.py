@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.operators.sketches import heavy_hitters
-from spokehouse.plans import baskets, breaks, checks, customers, deliveries, explore, models, profiling, reports, trends
+from spokehouse.plans import baskets, breaks, checks, customers, deliveries, erasure, explore, models, profiling, reports, trends
 from spokehouse.plans.warehouse import (
     DEFAULT_AS_OF,
     FEED_NAMES,
@@ -524,6 +524,11 @@ def warehouse_rerun_stability(spark: SparkSession, source_dir: str) -> DataFrame
     return rerun_stability(spark, source_dir, scratch_path(spark, "rerun_stability"), DEFAULT_AS_OF)
 
 
+def inactive_customer_erasure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored rows per table before and after erasing customers without an order for two years."""
+    return erasure.erase_inactive_customers(spark, source_dir, scratch_path(spark, "erasure"), DEFAULT_AS_OF, 2)
+
+
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The silver layer load of a fresh warehouse folder, timed per table with a TOTAL row."""
     return Warehouse(spark, source_dir, as_of=DEFAULT_AS_OF).load_silver()
