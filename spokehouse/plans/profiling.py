@@ -32,7 +32,9 @@ def _group_counts(df: DataFrame, sets: set[Columns]) -> dict[Columns, int]:
         joined = [reduce(Column.bitwiseXOR, [F.col(f"`{half}{c}`") for c in df.columns if c in columns], F.lit(0)) for half in halves]
         return F.struct(F.lit(at).alias("at"), *[j.alias(f"h{half}") for half, j in zip(halves, joined, strict=True)])
 
-    entries = df.select(*hashes).select(F.inline(F.array(*[entry(at, s) for at, s in enumerate(ordered)]))).distinct()
+    # a table in few files would be counted by as few tasks, and each row becomes one for every set
+    spread = df.select(*hashes).repartition(max(df.sparkSession.sparkContext.defaultParallelism, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    entries = spread.select(F.inline(F.array(*[entry(at, s) for at, s in enumerate(ordered)]))).distinct()
     counts = {r["at"]: r["n"] for r in entries.groupBy("at").agg(F.count(F.lit(1)).alias("n")).collect()}
     return {s: counts.get(at, 0) for at, s in enumerate(ordered)}
 
