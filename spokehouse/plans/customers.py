@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,29 +101,93 @@ def customer_lifetime_value(sales: DataFrame, cutoff: dt.date, horizon: int = 36
     return now.select("customer_id", "orders_before", "actual_value", *expected)
 
 
-def buying_sequences(sales: DataFrame, products: DataFrame, min_share: float = 0.2, longest: int = 50) -> DataFrame:
+#: Customers whose days a task lays out at once when it follows sequences.
+CUSTOMERS_AT_ONCE = 5_000
+
+Sequence = tuple[int, ...]
+
+
+def _next_days(histories: pa.RecordBatch, categories: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The place where each customer's history begins, and from every place that of the next day with each category.
+
+    A history begins one place before its first day. Place 0 stands for no such day.
+    """
+    days = histories["days"]
+    sizes = days.value_lengths().to_numpy()
+    ends = np.cumsum(sizes + 1)
+    starts = ends - sizes
+    bought = np.zeros((int(ends[-1]) + 1, len(categories)), bool)
+    places = np.delete(np.arange(1, len(bought)), starts - 1)
+    per_day = days.flatten()
+    codes = pc.fill_null(pc.index_in(per_day.flatten(), pa.array(categories, pa.string())), -1).to_numpy()
+    bought[np.repeat(places, per_day.value_lengths().to_numpy())[codes >= 0], codes[codes >= 0]] = True
+    following = np.zeros(bought.shape, np.int32)
+    # from the last day to the first, those of all customers side by side
+    for back in range(int(sizes.max())):
+        at = (ends - back)[sizes > back]
+        following[at - 1] = np.where(bought[at], at[:, None], following[at])
+    return starts, following
+
+
+def _count_longer(histories: DataFrame, categories: list[str], steps: dict[Sequence, list[int]], length: int) -> dict[Sequence, int]:
+    """How many customers follow each sequence of one step more than ``length``, the longest known to be frequent.
+
+    ``steps`` holds what may come next after each frequent sequence. Only sequences that stay
+    frequent without their first step are counted, as no others can be frequent.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[Sequence, np.ndarray] = {}
+
+        def follow(sequence: Sequence, places: np.ndarray, following: np.ndarray) -> None:
+            if len(sequence) == length:
+                last = steps.get(sequence[1:], [])
+                counts[sequence] = counts.get(sequence, 0) + np.count_nonzero(following[places][:, last], axis=0)
+                return
+            for step in steps.get(sequence, []):
+                after = following[places, step]
+                follow((*sequence, step), after[after > 0], following)
+
+        for batch in batches:
+            for start in range(0, batch.num_rows, CUSTOMERS_AT_ONCE):
+                follow((), *_next_days(batch.slice(start, CUSTOMERS_AT_ONCE), categories))
+        longer = [([*s, step], int(n)) for s, found in counts.items() for step, n in zip(steps.get(s[1:], []), found, strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.array([s for s, _ in longer], pa.list_(pa.int32())), pa.array([n for _, n in longer], pa.int64())], ["steps", "n"])
+
+    counted = histories.mapInArrow(count, "steps array<int>, n long").groupBy("steps").agg(F.sum("n").alias("n"))
+    return {tuple(r.steps): r.n for r in counted.collect()}
+
+
+def buying_sequences(sales: DataFrame, products: DataFrame, min_share: float = 0.2) -> DataFrame:
     """Sequences of product categories that at least ``min_share`` of all customers follow over time.
 
     A customer follows a sequence by buying its categories in that order, each on a later day
-    than the one before. The pattern search is Spark's PrefixSpan, over one list of days per
-    customer; patterns that put several categories on one day are left out.
+    than the one before. Sequences are found from short to long in one pass over the customers
+    per length. A sequence's customers are followed from day to day inside a task, and only
+    counts leave it, so what is stored is one list of days per customer.
     """
     categories = products.select(F.col("prd_key").alias("_number"), "cat_id").dropna().distinct()
-    lines = sales.select("sls_cust_id", "sls_order_dt", "sls_prd_key").dropna(subset=["sls_cust_id", "sls_order_dt"]).distinct()
+    lines = sales.select("sls_cust_id", "sls_order_dt", "sls_prd_key").dropna(subset=["sls_cust_id", "sls_order_dt"])
     days = (
         lines.join(categories, F.col("sls_prd_key") == F.col("_number"))
         .groupBy("sls_cust_id", "sls_order_dt")
-        .agg(F.sort_array(F.collect_set("cat_id")).alias("bought"))
+        .agg(F.collect_set("cat_id").alias("bought"))
     )
     histories = days.groupBy("sls_cust_id").agg(F.sort_array(F.collect_list(F.struct("sls_order_dt", "bought"))).alias("_days"))
     checkpoint_dir(sales.sparkSession)
-    sequences = histories.select(F.col("_days.bought").alias("sequence")).checkpoint()
-    customers = sequences.count()
-    found = PrefixSpan(minSupport=min_share, maxPatternLength=longest).findFrequentSequentialPatterns(sequences)
-    single = found.filter(F.forall("sequence", lambda step: F.size(step) == 1))
-    return single.select(
-        F.array_join(F.flatten("sequence"), " > ").alias("sequence"),
-        F.size("sequence").alias("steps"),
-        F.col("freq").alias("customers"),
-        (F.col("freq") / F.lit(max(customers, 1))).alias("share"),
-    )
+    histories = histories.select(F.col("_days.bought").alias("days")).checkpoint()
+    customers = histories.count()
+    buyers = histories.select(F.explode(F.array_distinct(F.flatten("days"))).alias("cat_id")).groupBy("cat_id").count()
+    first = {r.cat_id: r["count"] for r in buyers.where(F.col("count") / F.lit(max(customers, 1)) >= min_share).collect()}
+    names = sorted(first)
+    frequent: dict[Sequence, int] = {(i,): first[name] for i, name in enumerate(names)}
+    newest, steps, length = frequent, {}, 0
+    while newest:
+        for *before, last in newest:
+            steps.setdefault(tuple(before), []).append(last)
+        length += 1
+        longer = _count_longer(histories, names, steps, length)
+        newest = {s: n for s, n in longer.items() if n / customers >= min_share}
+        frequent = frequent | newest
+    rows = [(" > ".join(names[i] for i in s), len(s), n, n / customers) for s, n in frequent.items()]
+    return sales.sparkSession.createDataFrame(rows, "sequence string, steps int, customers long, share double")

@@ -54,6 +54,17 @@ def test_sequences_equal_brute_force(spark):
     assert {r[0]: tuple(r)[1:] for r in customers.buying_sequences(_sales(spark, rows), products).collect()} == want
 
 
+def test_many_categories_on_one_day_are_single_steps(spark):
+    """Every subset of these 40 made-up categories is bought on one day; only sequences over time may be searched."""
+    names = [f"c{i:02}" for i in range(40)]
+    products = spark.createDataFrame([(n, n.upper()) for n in names], "prd_key string, cat_id string")
+    rows = [(c, 0, n) for c in range(5) for n in names] + [(c, 1, "c07") for c in range(5)]
+    found = customers.buying_sequences(_sales(spark, rows), products).collect()
+    assert {r.sequence for r in found} == {n.upper() for n in names} | {f"{n.upper()} > C07" for n in names}
+    assert {(r.customers, r.share) for r in found} == {(5, 1.0)}
+    assert customers.buying_sequences(_sales(spark, rows).limit(0), products).count() == 0
+
+
 def test_later_sales_change_no_estimate(spark):
     pick = random.Random(5)
     rows = [(c, pick.randrange(-900, 300), "a") for c in range(60) for _ in range(1 + c % 9)]
