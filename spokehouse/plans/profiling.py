@@ -10,33 +10,59 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Rows from which most sets of columns are ruled out before the whole table is asked.
+#: Rows for each column from which most sets of columns are ruled out before the whole table is asked.
 SAMPLE_ROWS = 20_000
 
+#: Larger tables are first searched for contradictions in slices of about this many rows.
+SLICE_ROWS = 1_000_000
+
 Columns = frozenset[str]
+#: A set of columns that may determine another column, or may be a key if there is none.
+Claim = tuple[Columns, str | None]
 
 
-def _group_counts(df: DataFrame, sets: set[Columns]) -> dict[Columns, int]:
-    """In how many different values each set of columns occurs, all sets in one pass over the table.
+def _contradicted(df: DataFrame, claims: list[Claim], slices: int = 1) -> set[Claim]:
+    """Claims that two rows of the table contradict, all in one pass over it.
 
     Every value has a hash of 128 bits of its own, and a set's hash is put together from
-    those, so that each further set costs little and what is shuffled doesn't depend on the
-    width of the columns.
+    those, so that what is shuffled doesn't depend on the width of the columns. With more
+    than one slice, each claim only meets the rows whose hash of its set falls into the first;
+    rows that agree in the set are all in the same slice.
     """
-    ordered = list(sets)
     halves = (0, 1)
     # hashes pass over NULLs, so each one also says whether the value is NULL
-    hashes = [F.xxhash64(F.lit(c), F.lit(half), F.col(c), F.col(c).isNull()).alias(f"{half}{c}") for c in df.columns for half in halves]
+    hashed = df.select(*[F.xxhash64(F.lit(c), F.lit(half), F.col(c), F.col(c).isNull()).alias(f"{half}{c}") for c in df.columns for half in halves])
+
+    def entry(at: int, columns: Columns, dependent: str | None) -> Column:
+        joined = [reduce(Column.bitwiseXOR, [F.col(f"`{half}{c}`") for c in df.columns if c in columns], F.lit(0).cast("long")) for half in halves]
+        value = F.lit(None).cast("long") if dependent is None else F.col(f"`0{dependent}`")
+        whole = F.struct(F.lit(at).alias("at"), joined[0].alias("h0"), joined[1].alias("h1"), value.alias("value"))
+        return whole if slices == 1 else F.when(F.pmod(joined[0], F.lit(slices)) == 0, whole)
+
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:  # a table in few files would be searched by as few tasks
+        hashed = hashed.repartition(parallelism)
+    entries = hashed.select(F.explode(F.array_compact(F.array(*[entry(at, *claim) for at, claim in enumerate(claims)]))).alias("e")).select("e.*")
+    groups = entries.groupBy("at", "h0", "h1").agg(F.min("value").alias("least"), F.max("value").alias("most"), F.count(F.lit(1)).alias("rows"))
+    broken = groups.where((F.col("least") < F.col("most")) | (F.col("least").isNull() & (F.col("rows") > 1)))
+    return {claims[r["at"]] for r in broken.select("at").distinct().collect()}
+
+
+def _holding(df: DataFrame, rows: int, claims: list[Claim]) -> set[Claim]:
+    """The claims that hold in the whole table. Most others fall in a slice of a large table already."""
+    left = list(claims)
+    for slices in sorted({max(1, rows // SLICE_ROWS), 1}, reverse=True):
+        if left:
+            wrong = _contradicted(df, left, slices)
+            left = [claim for claim in left if claim not in wrong]
+    return set(left)
 
-    def entry(at: int, columns: Columns) -> Column:
-        joined = [reduce(Column.bitwiseXOR, [F.col(f"`{half}{c}`") for c in df.columns if c in columns], F.lit(0)) for half in halves]
-        return F.struct(F.lit(at).alias("at"), *[j.alias(f"h{half}") for half, j in zip(halves, joined, strict=True)])
 
-    # a table in few files would be counted by as few tasks, and each row becomes one for every set
-    spread = df.select(*hashes).repartition(max(df.sparkSession.sparkContext.defaultParallelism, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    entries = spread.select(F.inline(F.array(*[entry(at, s) for at, s in enumerate(ordered)]))).distinct()
-    counts = {r["at"]: r["n"] for r in entries.groupBy("at").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {s: counts.get(at, 0) for at, s in enumerate(ordered)}
+def _sampled_rows(df: DataFrame) -> pd.DataFrame:
+    """Hashed rows: for each column all rows of a few of its values, as only rows that agree somewhere can contradict."""
+    hashed = df.select(*[F.xxhash64(F.col(c), F.col(c).isNull()).alias(c) for c in df.columns])
+    parts = [hashed.orderBy(F.xxhash64(F.col(c)), F.xxhash64(*df.columns)).limit(SAMPLE_ROWS) for c in df.columns]
+    return reduce(DataFrame.union, parts).distinct().toArrow().to_pandas()
 
 
 class _Sample:
@@ -61,30 +87,32 @@ class _Sample:
 def keys_and_dependencies(df: DataFrame) -> list[tuple[str, Columns, str | None]]:
     """All minimal keys and dependencies: ``kind, determinant, dependent``.
 
-    Sets of columns are tried from small to large. A set is a key if it has as many values as
-    the table has rows, and it determines a column if adding the column gives no further
-    values. Sets that contain a known key or determinant are not tried again, and neither are
-    those that a sample of the rows contradicts.
+    A column that all others together don't determine is determined by no set, and a table
+    with repeated rows has no key, which the first pass over the table finds out. Then sets are
+    tried from small to large. Sets that contain a known key or determinant are not tried
+    again, and neither are those that a sample of the rows contradicts.
     """
     rows, columns = df.count(), df.columns
     if rows <= 1:
         return [("key", frozenset(), None)]
-    sample = _Sample(df.orderBy(F.xxhash64(*columns)).limit(SAMPLE_ROWS).toPandas())
-    known: dict[Columns, int] = {frozenset(): 1} | _group_counts(df, {frozenset(columns)})
-    has_key = known[frozenset(columns)] == rows
+    every = frozenset(columns)
+    possible = _holding(df, rows, [(every, None)] + [(every - {c}, c) for c in columns])
+    has_key = (every, None) in possible
+    dependents = [c for c in columns if (every - {c}, c) in possible]
+    if not possible:
+        return []
+    sample = _Sample(_sampled_rows(df))
     keys: list[Columns] = []
     determined: dict[str, list[Columns]] = {c: [] for c in columns}
     for size in range(len(columns) + 1):
         open_sets = [s for s in map(frozenset, combinations(columns, size)) if not any(k <= s for k in keys)]
-        maybe_keys = {s for s in open_sets if has_key and sample.count(s) == sample.rows}
-        maybe = [(s, c) for s in open_sets for c in columns if c not in s and not any(d <= s for d in determined[c]) and sample.count(s) == sample.count(s | {c})]
-        wanted = (maybe_keys | {s for s, _ in maybe} | {s | {c} for s, c in maybe}) - set(known)
-        if wanted:
-            known |= _group_counts(df, wanted)
-        new_keys = [s for s in maybe_keys if known[s] == rows]
+        claims: list[Claim] = [(s, None) for s in open_sets if has_key and sample.count(s) == sample.rows]
+        claims += [(s, c) for s in open_sets for c in dependents if c not in s and not any(d <= s for d in determined[c]) and sample.count(s) == sample.count(s | {c})]
+        holding = _holding(df, rows, claims)
+        new_keys = [s for s in open_sets if (s, None) in holding]
         keys += new_keys
-        for s, c in maybe:
-            if s not in new_keys and known[s] == known[s | {c}]:
+        for s, c in claims:
+            if c is not None and s not in new_keys and (s, c) in holding:
                 determined[c].append(s)
     return [("key", k, None) for k in keys] + [("dependency", s, c) for c in columns for s in determined[c]]
 

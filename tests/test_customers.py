@@ -106,3 +106,22 @@ def test_keys_and_dependencies_equal_brute_force(spark, monkeypatch, sample):
         got = profiling.keys_and_dependencies(spark.createDataFrame(data, "a int, b int, c string, d int" if data is rows else "a int, b string, c int, d int"))
         assert {(k, tuple(c for c in columns if c in s), d) for k, s, d in got} == want
     assert profiling.keys_and_dependencies(spark.createDataFrame([(1, 2)], "a int, b int")) == [("key", frozenset(), None)]
+
+
+def test_tables_without_dependencies_are_asked_once(spark, monkeypatch):
+    """Each of these made-up columns varies alone, so one look at the largest sets settles all."""
+    monkeypatch.setattr(profiling, "SAMPLE_ROWS", 1)
+    asked, search = [], profiling._contradicted
+    monkeypatch.setattr(profiling, "_contradicted", lambda df, claims, *slices: asked.append(claims) or search(df, claims, *slices))
+    rows = [(0,) * 6, (0,) * 6] + [tuple(int(i == c) for i in range(6)) for c in range(6)]
+    assert profiling.keys_and_dependencies(spark.createDataFrame(rows, [f"c{i}" for i in range(6)])) == []
+    assert [len(claims) for claims in asked] == [7]
+
+
+def test_slices_of_a_table_contradict_nothing_that_holds(spark, monkeypatch):
+    rows = [(i, i // 2, i // 2 % 5, i % 3) for i in range(60)]
+    table = spark.createDataFrame(rows, "a int, b int, c int, d int")
+    whole = profiling.keys_and_dependencies(table)
+    monkeypatch.setattr(profiling, "SLICE_ROWS", 9)
+    assert profiling.keys_and_dependencies(table) == whole
+    assert ("key", frozenset("a"), None) in whole and ("dependency", frozenset("b"), "c") in whole
