@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from spokehouse import queries
+from spokehouse.plans import trends
 from spokehouse.plans.gold import fact_sales
 
 
@@ -67,3 +70,22 @@ def test_a_product_with_most_sales_is_split_over_tasks(spark, tmp_path):
     assert len(rows) == 60_000
     assert sum(r.product_key == 0 for r in rows) == 40_000 + 40
     assert sum(r.customer_key is None for r in rows) == sum(i % 900 >= 800 for i in range(60_000))
+
+
+DAY = dt.date(2026, 1, 5)
+FACT = "order_number string, product_key long, customer_key long, order_date date, sales_amount int, quantity int"
+#: Order, product and customer of some lines, each with repeats and unknown values.
+LINES = [("a", 1, 7), ("a", 1, 7), ("a", 2, 8), ("b", 1, None), ("b", None, 7), (None, 2, 7), (None, 3, None), ("c", None, None)]
+
+
+def _different(lines, key: int, value: int) -> dict:
+    return {k: len({line[value] for line in lines if line[key] == k} - {None}) for k in {line[key] for line in lines}}
+
+
+def test_order_headers_gather_no_values_before_the_shuffle(spark):
+    found = trends.order_headers(spark.createDataFrame([(*line, DAY, 5, 1) for line in LINES], FACT))
+    assert "Expand" not in _plan(found)
+    rows = found.collect()
+    assert {r.order_number: r.distinct_products for r in rows} == _different(LINES, 0, 1)
+    assert {r.order_number: r.distinct_customers for r in rows} == _different(LINES, 0, 2)
+    assert sum(r.lines for r in rows) == len(LINES) and sum(r.total_sales for r in rows) == 5 * len(LINES)
