@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from spokehouse import queries
-from spokehouse.plans import trends
+from spokehouse.plans import reports, trends
 from spokehouse.plans.gold import fact_sales
 
 
@@ -89,3 +89,12 @@ def test_order_headers_gather_no_values_before_the_shuffle(spark):
     assert {r.order_number: r.distinct_products for r in rows} == _different(LINES, 0, 1)
     assert {r.order_number: r.distinct_customers for r in rows} == _different(LINES, 0, 2)
     assert sum(r.lines for r in rows) == len(LINES) and sum(r.total_sales for r in rows) == 5 * len(LINES)
+
+
+def test_reports_gather_no_values_before_the_shuffle(spark):
+    fact = spark.createDataFrame([(*line, DAY, 5, 1) for line in LINES], FACT)
+    goods = spark.createDataFrame([], "product_key long, product_name string, category string, subcategory string, cost int")
+    by_product = reports.report_products(fact, goods, DAY)
+    assert "Expand" not in _plan(by_product)
+    assert {r.product_key: r.total_orders for r in by_product.collect()} == _different(LINES, 1, 0)
+    assert {r.product_key: r.total_customers for r in by_product.collect()} == _different(LINES, 1, 2)
