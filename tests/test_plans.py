@@ -93,8 +93,11 @@ def test_order_headers_gather_no_values_before_the_shuffle(spark):
 
 def test_reports_gather_no_values_before_the_shuffle(spark):
     fact = spark.createDataFrame([(*line, DAY, 5, 1) for line in LINES], FACT)
+    people = spark.createDataFrame([], "customer_key long, customer_number string, first_name string, last_name string, birth_date date")
     goods = spark.createDataFrame([], "product_key long, product_name string, category string, subcategory string, cost int")
-    by_product = reports.report_products(fact, goods, DAY)
-    assert "Expand" not in _plan(by_product)
+    by_customer, by_product = reports.report_customers(fact, people, DAY), reports.report_products(fact, goods, DAY)
+    assert "Expand" not in _plan(by_customer) and "Expand" not in _plan(by_product)
+    assert {r.customer_key: r.total_orders for r in by_customer.collect()} == _different(LINES, 2, 0)
+    assert {r.customer_key: r.total_products for r in by_customer.collect()} == _different(LINES, 2, 1)
     assert {r.product_key: r.total_orders for r in by_product.collect()} == _different(LINES, 1, 0)
     assert {r.product_key: r.total_customers for r in by_product.collect()} == _different(LINES, 1, 2)
