@@ -46,25 +46,42 @@ VALUE_FEATURES = ["orders_last", "value_last", "orders_rate", "value_rate", "ord
 
 def _customers_at(sales: DataFrame, cutoff: dt.date, horizon: int) -> DataFrame:
     """Per customer with an order before ``cutoff``: features from before it, and orders and value in the ``horizon`` days from it on."""
-    day, amount = F.col("sls_order_dt"), F.col("sls_sales").cast("double")
+    day, amount = F.col("sls_order_dt"), F.col("sls_sales")
     age = F.datediff(F.lit(cutoff), day)
-    orders = lambda when: F.count_distinct(F.when(when, F.col("sls_ord_num"))).cast("long")
-    value = lambda when: F.coalesce(F.sum(F.when(when, F.col("sls_sales"))), F.lit(0)).cast("long")
-    ahead = (age <= 0) & (age > -horizon)
-    per_customer = (
+    periods = {
+        "before": age > 0,
+        "last": (age > 0) & (age <= horizon),
+        "recent": (age > 0) & (age <= horizon / 4),
+        "ahead": (age <= 0) & (age > -horizon),
+    }
+    # one row per order number first, so that orders can be counted without gathering their numbers
+    per_order = (
         sales.filter(day.isNotNull() & F.col("sls_cust_id").isNotNull() & (age > -horizon))
-        .groupBy(F.col("sls_cust_id").alias("customer_id"))
+        .select(F.col("sls_cust_id").alias("customer_id"), "sls_ord_num", "sls_order_dt", "sls_sales")
+        .repartition("customer_id", "sls_ord_num")
+        .groupBy("customer_id", "sls_ord_num")
+        .agg(
+            *[F.count(F.when(when, F.col("sls_ord_num"))).alias(f"_lines_{name}") for name, when in periods.items()],
+            *[F.sum(F.when(when, amount)).alias(f"_value_{name}") for name, when in periods.items()],
+            F.max(F.when(age > 0, age)).alias("_oldest"),
+            F.min(F.when(age > 0, age)).alias("_newest"),
+        )
+    )
+    orders = lambda name: F.count(F.when(F.col(f"_lines_{name}") > 0, 1))
+    value = lambda name: F.coalesce(F.sum(f"_value_{name}"), F.lit(0)).cast("long")
+    per_customer = (
+        per_order.groupBy("customer_id")
         .agg(
-            orders(age > 0).alias("orders_before"),
-            orders((age > 0) & (age <= horizon)).alias("orders_last"),
-            orders((age > 0) & (age <= horizon / 4)).alias("orders_recent"),
-            F.sum(F.when(age > 0, amount)).alias("_value_before"),
-            value((age > 0) & (age <= horizon)).alias("value_last"),
-            value((age > 0) & (age <= horizon / 4)).alias("value_recent"),
-            F.max(F.when(age > 0, age)).alias("_tenure"),
-            F.min(F.when(age > 0, age)).alias("_idle"),
-            orders(ahead).alias("actual_orders"),
-            value(ahead).alias("actual_value"),
+            orders("before").alias("orders_before"),
+            orders("last").alias("orders_last"),
+            orders("recent").alias("orders_recent"),
+            F.sum("_value_before").cast("double").alias("_value_before"),
+            value("last").alias("value_last"),
+            value("recent").alias("value_recent"),
+            F.max("_oldest").alias("_tenure"),
+            F.min("_newest").alias("_idle"),
+            orders("ahead").alias("actual_orders"),
+            value("ahead").alias("actual_value"),
         )
         .filter(F.col("orders_before") > 0)
     )

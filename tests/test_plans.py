@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from spokehouse import queries
-from spokehouse.plans import reports, trends
+from spokehouse.plans import customers, reports, trends
 from spokehouse.plans.gold import fact_sales
 
 
@@ -101,3 +101,13 @@ def test_reports_gather_no_values_before_the_shuffle(spark):
     assert {r.customer_key: r.total_products for r in by_customer.collect()} == _different(LINES, 2, 1)
     assert {r.product_key: r.total_orders for r in by_product.collect()} == _different(LINES, 1, 0)
     assert {r.product_key: r.total_customers for r in by_product.collect()} == _different(LINES, 1, 2)
+
+
+def test_customer_values_gather_no_orders_before_the_shuffle(spark):
+    days = {"old": -500, "a": -300, "b": -20, "next": 10, "far": 400}
+    rows = [(order, 1, DAY + dt.timedelta(back), 5) for order, back in days.items() for _ in range(2)] + [(None, 1, DAY - dt.timedelta(1), 5)]
+    found = customers._customers_at(spark.createDataFrame(rows, "sls_ord_num string, sls_cust_id long, sls_order_dt date, sls_sales int"), DAY, 365)
+    assert "Expand" not in _plan(found)
+    row = found.first()
+    assert (row.orders_before, row.orders_last, row.orders_recent, row.actual_orders) == (3, 2, 1, 1)
+    assert (row.value_last, row.value_recent, row.actual_value) == (25, 15, 10)
