@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
 from spokehouse import queries
-from spokehouse.plans import customers, reports, trends
+from spokehouse.plans import baskets, customers, reports, trends
 from spokehouse.plans.gold import fact_sales
 
 
@@ -111,3 +112,15 @@ def test_customer_values_gather_no_orders_before_the_shuffle(spark):
     row = found.first()
     assert (row.orders_before, row.orders_last, row.orders_recent, row.actual_orders) == (3, 2, 1, 1)
     assert (row.value_last, row.value_recent, row.actual_value) == (25, 15, 10)
+
+
+def test_pairs_read_the_lines_once(spark):
+    orders = {"a": "PQR", "b": "QP", "c": "Q", "d": "RRQ"}
+    lines = [(order, product) for order, products in orders.items() for product in products] + [("a", "unknown"), ("a", "P"), ("b", None)]
+    sales = spark.createDataFrame(lines, "sls_ord_num string, sls_prd_key string")
+    found = baskets.bought_together(sales, spark.createDataFrame([(p,) for p in "PQRS"], "prd_key string"))
+    assert "ExistingRDD" not in _plan(found)
+    holding = lambda *products: sum(set(products) <= set(o) for o in orders.values())
+    expected = {(a, b): (holding(a, b), holding(a), holding(b)) for a, b in combinations("PQR", 2)}
+    assert {(r.product_a, r.product_b): (r.orders_together, r.orders_a, r.orders_b) for r in found.collect()} == expected
+    assert all(abs(r.lift - r.orders_together * 4 / (r.orders_a * r.orders_b)) < 1e-9 for r in found.collect())
