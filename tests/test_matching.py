@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
+
+from spokehouse.plans import recommendations
 from spokehouse.plans.matching import duplicate_customers
 from spokehouse.plans.recommendations import recommend_products
 
@@ -47,3 +50,19 @@ def test_recommended_products_follow_the_buyers_taste(spark):
     assert all(scores[b, k] >= scores[b, k + 1] for b, k in scores if k < 5)
     assert len(everything) == 60 * 24 - len({(b, p) for b, p in bought if b is not None and p is not None})
     assert recommend_products(spark.createDataFrame([], schema), cutoff).count() == 0
+
+
+def test_best_products_are_found_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "PRODUCTS_PER_BLOCK", 150)
+    monkeypatch.setattr(recommendations, "BUYERS_PER_BLOCK", 5)
+    rng = np.random.default_rng(1)
+    wishes, tastes = rng.normal(size=(30, 4)).astype("float32"), rng.normal(size=(400, 4)).astype("float32")
+    scores = wishes @ tastes.T
+    bought = [sorted(range(400), key=lambda p: -row[p])[: 3 * i] for i, row in enumerate(scores)]
+    buyers = spark.createDataFrame([(i, w.tolist(), b) for i, (w, b) in enumerate(zip(wishes, bought, strict=True))], "id int, features array<float>, bought array<int>")
+    products = spark.createDataFrame([(i, t.tolist()) for i, t in enumerate(tastes)], "id int, features array<float>")
+    found = recommendations.best_unbought(buyers, products, 5).toPandas()
+    for buyer, row in enumerate(scores):
+        best = found[found.buyer == buyer].nlargest(5, "score")["product"].tolist()
+        assert best == sorted(set(range(400)) - set(bought[buyer]), key=lambda p: -row[p])[:5]
+    assert len(found) <= 30 * 5 * 3
