@@ -165,3 +165,16 @@ def test_customer_history_intervals_do_not_overlap(spark, sf_odd):
     )
     assert overlaps.count() == 0
     assert hist.filter(F.col("is_current") != F.col("valid_to").isNull()).count() == 0
+
+
+def test_lines_are_parsed_without_a_sort_by_feed(spark, tmp_path):
+    """Lines of all feeds share the parsed files, and each feed's table still gets only its own; the lines are made up."""
+    at = dt.datetime(2026, 7, 2)
+    texts = {"crm_sales_details": "SO1,P-1,1,20260701,20260702,20260703,10,1,10", "erp_loc_a101": "A-1,Chile"}
+    rows = [(feed, f"{feed}.csv", at, n, text if n > 1 else "header") for feed, text in texts.items() for n in range(1, 5)]
+    lines = spark.createDataFrame(rows, "feed string, file_name string, received_at timestamp_ntz, line_no int, line string").coalesce(1)
+    load = deliveries.DeliveryLoad(spark, lines, str(tmp_path))
+    load.run()
+    assert not list((tmp_path / "_parsed").glob("feed=*"))
+    assert {feed: load.bronze(feed).count() for feed in texts} == dict.fromkeys(texts, 3)
+    assert load.quarantine().count() == 0
