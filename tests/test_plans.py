@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse import queries
 from spokehouse.plans import baskets, customers, reports, trends
+from spokehouse.operators.keys import key_lookup
 from spokehouse.plans.gold import fact_sales
 
 
@@ -124,3 +125,19 @@ def test_pairs_read_the_lines_once(spark):
     expected = {(a, b): (holding(a, b), holding(a), holding(b)) for a, b in combinations("PQR", 2)}
     assert {(r.product_a, r.product_b): (r.orders_together, r.orders_a, r.orders_b) for r in found.collect()} == expected
     assert all(abs(r.lift - r.orders_together * 4 / (r.orders_a * r.orders_b)) < 1e-9 for r in found.collect())
+
+
+def test_sales_are_not_sorted_for_a_large_lookup(spark):
+    """Neither are they when the dimension has too many keys to be broadcast."""
+    sales = spark.range(1000).select((F.col("id") * 200).alias("sls_cust_id"))
+    customers = spark.range(100_000).select(F.col("id").alias("customer_id"), F.col("id").alias("customer_key"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "256k")
+    try:
+        found = sales.join(key_lookup(customers), F.col("sls_cust_id") == F.col("customer_id"), "left")
+        rows = found.collect()
+        plan = _plan(found)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert len(rows) == 1000 and sum(r.customer_key is None for r in rows) == 500
