@@ -7,10 +7,11 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from spokehouse import queries
+from spokehouse import queries, schemas
 from spokehouse.plans import baskets, customers, reports, trends
 from spokehouse.operators.keys import key_lookup
 from spokehouse.plans.gold import fact_sales
+from spokehouse.sources.deliveries import parse_lines, typed_rows
 
 
 def _plan(df) -> str:
@@ -141,3 +142,9 @@ def test_sales_are_not_sorted_for_a_large_lookup(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
     assert len(rows) == 1000 and sum(r.customer_key is None for r in rows) == 500
+
+
+def test_a_delivered_line_is_split_once(spark, sf_odd):
+    lines = spark.read.parquet(f"{sf_odd}/extract_lines.parquet")
+    plan = typed_rows(parse_lines(lines), schemas.SALES)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1  # not once in each condition on a field
