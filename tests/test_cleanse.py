@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from spokehouse.functions import codes
-from spokehouse.functions.expressions import complete_months, int_to_date, ratio
+from spokehouse.functions.expressions import as_scaled_integer, complete_months, int_to_date, ratio, scaled_quotient
 from spokehouse.operators.cleanse import keep_latest, normalize_country, prefixed_id, standardize_code
 from spokehouse.operators.keys import prefer_source
 from spokehouse.plans import silver
@@ -144,3 +144,10 @@ def test_complete_months(spark):
     pairs = [(D(2020, 1, 31), D(2020, 2, 29)), (D(2020, 1, 15), D(2021, 1, 14)), (D(2020, 1, 15), D(2021, 1, 15))]
     df = spark.createDataFrame(pairs, "a date, b date")
     assert [r[0] for r in df.select(complete_months("a", "b")).collect()] == [0, 11, 12]
+
+
+def test_line_prices_in_whole_numbers_equal_exact_decimals(spark):
+    edge = [None, 0, 1, -1, 2, 3, -3, 7, 64, 3_000_001, -128_000_000, 2**31 - 1, -(2**31)]
+    pairs = spark.createDataFrame([(a, b) for a in edge for b in edge], "a int, b int")
+    rows = pairs.select(scaled_quotient("a", "b", 6).alias("found"), as_scaled_integer(ratio("a", "b", 6, 38), 6).alias("exact")).collect()
+    assert [r.found for r in rows] == [None if r.exact is None else int(r.exact) for r in rows]
