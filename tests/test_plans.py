@@ -144,6 +144,11 @@ def test_sales_are_not_sorted_for_a_large_lookup(spark):
     assert len(rows) == 1000 and sum(r.customer_key is None for r in rows) == 500
 
 
+def test_catalogue_counts_each_column_by_itself(spark, sf_odd):
+    # counted together, every task would hold the different values of all columns at once
+    assert "Expand" not in _plan(queries.gold_data_catalog(spark, sf_odd))
+
+
 def test_a_delivered_line_is_split_once(spark, sf_odd):
     lines = spark.read.parquet(f"{sf_odd}/extract_lines.parquet")
     plan = typed_rows(parse_lines(lines), schemas.SALES)._jdf.queryExecution().optimizedPlan().toString()
